@@ -8,7 +8,7 @@ aggregation, so each task sends at most one row per (month, session) it holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopaudit.functions.expressions import in_window, pct
@@ -85,3 +85,38 @@ def session_steps(events: DataFrame) -> DataFrame:
                     F.col("fp").isNotNull().alias("with_product"),
                     F.col("fc").isNotNull().alias("with_cart"),
                     F.coalesce(F.col("lp") > F.col("fc"), F.lit(False)).alias("with_purchase")))
+
+
+def visits(events: DataFrame, gap_minutes: int = 30, chunk: str = "hour") -> DataFrame:
+    """Split each session's events into visits separated by more than ``gap_minutes``.
+
+    Two levels keep every sort bounded even for a crawler session holding a large share of
+    all events: events are first cut into visit pieces within (session, ``chunk``) slices,
+    then the pieces - at most a few per slice - are chained across slices where the gap
+    between one piece's end and the next one's start is at most ``gap_minutes``.
+
+    ``events`` holds unique events with ``session_id``, ``created_at`` and ``event_type``.
+    Returns ``session_id, visit_start, visit_end, events, purchases, bounced``.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    ev = events.where(F.col("session_id").isNotNull()).withColumn(
+        "slice", F.date_trunc(chunk, "created_at"))
+    in_slice = Window.partitionBy("session_id", "slice").orderBy("created_at")
+    prev = F.lag("created_at").over(in_slice)
+    ev = ev.withColumn("starts", F.when(prev.isNull() | (F.col("created_at") > prev + gap), 1)
+                       .otherwise(0))
+    ev = ev.withColumn("piece", F.sum("starts").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = ev.groupBy("session_id", "slice", "piece").agg(
+        F.min("created_at").alias("s"), F.max("created_at").alias("e"),
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("event_type") == PURCHASE).alias("p"))
+    in_session = Window.partitionBy("session_id").orderBy("s", "e")
+    prev_end = F.lag("e").over(in_session)
+    pieces = pieces.withColumn("starts", F.when(prev_end.isNull() | (F.col("s") > prev_end + gap), 1)
+                               .otherwise(0))
+    pieces = pieces.withColumn("visit", F.sum("starts").over(
+        in_session.rowsBetween(Window.unboundedPreceding, 0)))
+    v = pieces.groupBy("session_id", "visit").agg(
+        F.min("s").alias("visit_start"), F.max("e").alias("visit_end"),
+        F.sum("n").alias("events"), F.sum("p").alias("purchases"))
+    return v.select("session_id", "visit_start", "visit_end", "events", "purchases",
+                    (F.col("events") == 1).alias("bounced"))

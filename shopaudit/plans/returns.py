@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopaudit.functions import measures as M
 from shopaudit.functions.expressions import elapsed_days, r2
+from shopaudit.operators.ranking import top_k_per_group
 from shopaudit.operators.sales import settled_items
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
 from shopaudit.plans import _sql as S
@@ -531,3 +532,30 @@ SELECT f.period AS first_period, l.period AS last_period,
   {S.r(S.pct('l.orders - f.orders', 'f.orders'))} AS order_growth_pct
 FROM f, l
 """
+
+
+def top_margin_products_by_category(spark: SparkSession, base_dir: str,
+                                    scope: AuditScope = DEFAULT_SCOPE, k: int = 5) -> DataFrame:
+    """The ``k`` products with the largest gross margin in every category.
+
+    Ranks run per category over product totals (one row per product), and Spark applies
+    the rank limit per partition before the final ranking.
+    """
+    base = settled_items(Shop.load(spark, base_dir), scope.with_category(None))
+    per_product = base.groupBy("category", "product_id").agg(M.items(), M.margin())
+    order = [F.col("margin").desc_nulls_last(), F.col("product_id").asc()]
+    top = top_k_per_group(per_product, ["category"], order, k)
+    return top.select("category", "rank", "product_id", "items", r2("margin").alias("margin"))
+
+
+TOP_MARGIN_PRODUCTS_BY_CATEGORY_SQL = f"""
+WITH {S.ITEMS},
+b AS (
+  SELECT p.category, i.product_id, i.sale_price - p.cost AS m
+  FROM items i JOIN shop_orders o ON o.order_id = i.order_id JOIN products p ON p.id = i.product_id
+  WHERE i.status IN ('Complete', 'Returned') AND {S.in_window('o.delivered_at')}
+),
+g AS (SELECT category, product_id, count(*) AS items, sum(m) AS margin FROM b GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY margin DESC NULLS LAST, product_id) AS rk FROM g)
+SELECT category, rk::INT AS rank, product_id, items, {S.r('margin')} AS margin FROM r WHERE rk <= 5
+"""

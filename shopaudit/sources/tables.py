@@ -59,6 +59,12 @@ class Shop:
     def load(cls, spark: SparkSession, base_dir: str) -> "Shop":
         return cls(spark, base_dir)
 
+    def replacing(self, **tables: DataFrame) -> "Shop":
+        """A copy whose named tables (``raw_items``, ``orders``, ...) are the given frames."""
+        shop = Shop(self.spark, self.base_dir)
+        shop.__dict__.update(tables)
+        return shop
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
