@@ -38,3 +38,25 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .where(F.col(rank_col) <= k))
+
+
+def numbered_within(df: DataFrame, key: str, ts: str, tie: str, out: str) -> DataFrame:
+    """Number each key's rows 1, 2, ... by ``(ts, tie)`` without one task sorting them all.
+
+    Rows are first counted per (key, day); a running sum over those day counts - at most
+    one row per day for each key - gives how many rows precede each day, and a row number
+    within (key, day) finishes the count.  A key holding a large share of all rows is thus
+    sorted one day at a time.  NULL keys are numbered as one key; NULL ``ts`` sorts first.
+    """
+    day = F.to_date(ts)
+    rows = df.withColumn("_day", day)
+    per_day = rows.groupBy(F.col(key).alias("_k"), "_day").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_k").orderBy(F.col("_day").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_day = per_day.select("_k", F.col("_day").alias("_d"),
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(key, "_day").orderBy(F.col(ts).asc_nulls_first(), F.col(tie))
+    rows = rows.withColumn("_within", F.row_number().over(within))
+    joined = rows.join(per_day, F.col(key).eqNullSafe(F.col("_k"))
+                       & F.col("_day").eqNullSafe(F.col("_d")))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_within")).alias(out))
