@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopaudit.functions.expressions import calendar_days, elapsed_days, in_window, pct
+from shopaudit.functions.expressions import calendar_days, elapsed_days, in_window, pct, safe_div
 from shopaudit.params import AuditScope
 from shopaudit.sources.tables import Shop
 
@@ -45,6 +45,33 @@ def monthly_repeat_buyers(shop: Shop, scope: AuditScope) -> DataFrame:
             .withColumn("repeat_buyer_pct", pct("repeat_buyers", "buyers")))
 
 
+def monthly_order_activity(shop: Shop, scope: AuditScope) -> DataFrame:
+    """Lead time and repeat buying per creation month from one pass over the orders.
+
+    Orders are reduced once to (month, customer) rows carrying the order count and the
+    shipping-day sums of shipped or completed orders; both measures are then read off those
+    rows.  Means are exact integer sums over counts, equal to :func:`monthly_lead_time`.
+    """
+    orders = shop.orders.where(in_window("created_at", scope.start, scope.end))
+    shipping = F.col("status").isin(*SHIPPING_STATUSES)
+    elapsed = F.when(shipping, elapsed_days("created_at", "shipped_at"))
+    calendar = F.when(shipping, calendar_days("created_at", "shipped_at"))
+    per_buyer = orders.groupBy(*_ym("created_at"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(shipping).alias("shipping"),
+        F.sum(elapsed).alias("e_sum"), F.count(elapsed).alias("e_n"),
+        F.sum(calendar).alias("c_sum"), F.count(calendar).alias("c_n"))
+    m = per_buyer.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("n") >= 2).alias("repeat_buyers"),
+        F.sum("shipping").alias("shipping_orders"),
+        F.sum("e_sum").alias("e_sum"), F.sum("e_n").alias("e_n"),
+        F.sum("c_sum").alias("c_sum"), F.sum("c_n").alias("c_n"))
+    return m.select("year", "month", "buyers", "repeat_buyers",
+                    pct("repeat_buyers", "buyers").alias("repeat_buyer_pct"),
+                    "shipping_orders",
+                    safe_div("e_sum", "e_n").alias("avg_elapsed_days"),
+                    safe_div("c_sum", "c_n").alias("avg_calendar_days"))
+
+
 def monthly_repeat_orders(shop: Shop, scope: AuditScope) -> DataFrame:
     """Per delivery month: delivered orders and those that are not the customer's first.
 

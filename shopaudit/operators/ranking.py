@@ -60,3 +60,13 @@ def numbered_within(df: DataFrame, key: str, ts: str, tie: str, out: str) -> Dat
     joined = rows.join(per_day, F.col(key).eqNullSafe(F.col("_k"))
                        & F.col("_day").eqNullSafe(F.col("_d")))
     return joined.select(*df.columns, (F.col("_before") + F.col("_within")).alias(out))
+
+
+def sort_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a result whose size is bounded by months x segments, in one partition.
+
+    A global ``orderBy`` first samples its input to find range boundaries (an extra job)
+    and then shuffles; a result of a few hundred rows is cheaper to sort in place.  Use it
+    only for such bounded results, since one task holds the whole output.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopaudit.functions import measures as M
 from shopaudit.functions.expressions import pct, r2, safe_div
-from shopaudit.operators.ranking import longest_runs
+from shopaudit.operators.ranking import longest_runs, sort_small
 from shopaudit.operators.sales import settled_items
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
 from shopaudit.plans import _sql as S
@@ -66,11 +66,11 @@ def japan_brasil_comparison(spark: SparkSession, base_dir: str,
     """Monthly items, return rate and gross margin of the compared countries (exact names)."""
     base = (settled_items(Shop.load(spark, base_dir), scope, users="inner")
             .where(F.col("country").isin(*countries)))
-    return (base.groupBy("country", _period()).agg(*M.sales_sums())
-            .select("country", "period", "items",
-                    r2(M.return_rate_pct()).alias("return_rate_pct"),
-                    r2(M.gross_margin_pct()).alias("gross_margin_pct"))
-            .orderBy("country", "period"))
+    g = (base.groupBy("country", _period()).agg(*M.sales_sums())
+         .select("country", "period", "items",
+                 r2(M.return_rate_pct()).alias("return_rate_pct"),
+                 r2(M.gross_margin_pct()).alias("gross_margin_pct")))
+    return sort_small(g, "country", "period")
 
 
 JAPAN_BRASIL_COMPARISON_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopaudit.functions import measures as M
 from shopaudit.functions.expressions import elapsed_days, r2
-from shopaudit.operators.ranking import top_k_per_group
+from shopaudit.operators.ranking import sort_small, top_k_per_group
 from shopaudit.operators.sales import settled_items
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
 from shopaudit.plans import _sql as S
@@ -28,15 +28,14 @@ def _label(df: DataFrame) -> DataFrame:
 
 def returns_impact(shop: Shop, scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
     m = monthly_sales(settled_items(shop, scope), scope.return_cost_rate)
-    return (m.select(
+    return sort_small(m.select(
         F.format_string("%04d", "year").alias("year"),
         F.format_string("%02d", "month").alias("month"),
         "items",
         r2("gross_margin_pct").alias("gross_margin_pct"),
         r2("return_rate_pct").alias("return_rate_pct"),
         r2("return_cost").alias("return_cost"),
-        r2("net_margin_pct").alias("net_margin_pct"))
-        .orderBy("year", "month"))
+        r2("net_margin_pct").alias("net_margin_pct")), "year", "month")
 
 
 def returns_impact_monthly(spark: SparkSession, base_dir: str,
@@ -68,12 +67,11 @@ def return_seasonality(spark: SparkSession, base_dir: str,
                        scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
     """Monthly return rate, gross margin and net margin, labelled ``yyyy-MM``."""
     m = monthly_sales(settled_items(Shop.load(spark, base_dir), scope), scope.return_cost_rate)
-    return (_label(m).select(
+    return sort_small(_label(m).select(
         "period",
         r2("return_rate_pct").alias("return_rate_pct"),
         r2("gross_margin_pct").alias("gross_margin_pct"),
-        r2("net_margin_pct").alias("net_margin_pct"))
-        .orderBy("period"))
+        r2("net_margin_pct").alias("net_margin_pct")), "period")
 
 
 RETURN_SEASONALITY_SQL = f"""

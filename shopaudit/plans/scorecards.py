@@ -20,6 +20,7 @@ from shopaudit.functions import measures as M
 from shopaudit.functions.expressions import band, in_window, pct, r2
 from shopaudit.operators import orders as O
 from shopaudit.operators import web as W
+from shopaudit.operators.ranking import sort_small
 from shopaudit.operators.sales import item_clock_items, settled_items
 from shopaudit.params import DEFAULT_SCOPE, SETTLED_STATUSES, AuditScope
 from shopaudit.plans import _sql as S
@@ -42,12 +43,11 @@ def monthly_country_scorecard(spark: SparkSession, base_dir: str,
     shop = Shop.load(spark, base_dir)
     fin = _finance(item_clock_items(shop, scope), scope.return_cost_rate, "category", "country")
     funnel = W.monthly_funnel(shop, scope).select(*MONTH, "conversion_rate_pct", "bounce_rate_pct")
-    lead = O.monthly_lead_time(shop, scope).select(*MONTH, "avg_elapsed_days")
-    repeat = O.monthly_repeat_buyers(shop, scope).select(*MONTH, "repeat_buyer_pct")
+    activity = O.monthly_order_activity(shop, scope).select(*MONTH, "avg_elapsed_days",
+                                                            "repeat_buyer_pct")
     card = (fin.join(F.broadcast(funnel), MONTH, "left")
-            .join(F.broadcast(lead), MONTH, "left")
-            .join(F.broadcast(repeat), MONTH, "left"))
-    return card.select(
+            .join(F.broadcast(activity), MONTH, "left"))
+    card = card.select(
         "year", "month", "category", "country", "orders", "items",
         r2("revenue").alias("revenue"), r2("cost_sum").alias("total_cost"),
         r2("margin").alias("margin"), r2("aov").alias("aov"),
@@ -57,7 +57,8 @@ def monthly_country_scorecard(spark: SparkSession, base_dir: str,
         r2("conversion_rate_pct").alias("conversion_rate_pct"),
         r2("bounce_rate_pct").alias("bounce_rate_pct"),
         r2("avg_elapsed_days").alias("avg_lead_time_days"),
-        r2("repeat_buyer_pct").alias("repeat_buyer_pct")).orderBy("year", "month", "country")
+        r2("repeat_buyer_pct").alias("repeat_buyer_pct"))
+    return sort_small(card, "year", "month", "country")
 
 
 MONTHLY_COUNTRY_SCORECARD_SQL = f"""
@@ -102,13 +103,14 @@ def settled_monthly_scorecard(spark: SparkSession, base_dir: str,
     repeat = O.monthly_repeat_orders(shop, scope).select(*MONTH, "repeat_order_pct")
     card = (fin.join(F.broadcast(funnel), MONTH, "left")
             .join(F.broadcast(repeat), MONTH, "left"))
-    return card.select(
+    card = card.select(
         "year", "month", "country", "orders", "items", r2("revenue").alias("revenue"),
         r2("gross_margin_pct").alias("gross_margin_pct"),
         r2("net_margin_pct").alias("net_margin_pct"),
         r2("return_rate_pct").alias("return_rate_pct"), r2("aov").alias("aov"),
         r2("conversion_rate_pct").alias("conversion_rate_pct"),
-        r2("repeat_order_pct").alias("repeat_order_pct")).orderBy("year", "month", "country")
+        r2("repeat_order_pct").alias("repeat_order_pct"))
+    return sort_small(card, "year", "month", "country")
 
 
 SETTLED_MONTHLY_SCORECARD_SQL = f"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopaudit.functions import measures as M
 from shopaudit.functions.expressions import pct, r2
+from shopaudit.operators.ranking import sort_small
 from shopaudit.operators.sales import settled_items
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
 from shopaudit.plans import _sql as S
@@ -33,11 +34,11 @@ def gender_margin_share(spark: SparkSession, base_dir: str,
                         scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
     """Revenue, revenue share, gross margin and orders per gender (known customers only)."""
     g = _segment_sums(Shop.load(spark, base_dir), scope, "inner", "gender", with_orders=True)
-    return (g.withColumn("share", pct("revenue", F.sum("revenue").over(all_rows())))
-            .orderBy(F.col("revenue").desc_nulls_last(), F.col("gender").asc_nulls_first())
-            .select("gender", r2("revenue").alias("revenue"),
+    g = g.withColumn("share", pct("revenue", F.sum("revenue").over(all_rows())))
+    g = sort_small(g, F.col("revenue").desc_nulls_last(), F.col("gender").asc_nulls_first())
+    return g.select("gender", r2("revenue").alias("revenue"),
                     r2("share").alias("revenue_share_pct"),
-                    r2(M.gross_margin_pct()).alias("gross_margin_pct"), "orders"))
+                    r2(M.gross_margin_pct()).alias("gross_margin_pct"), "orders")
 
 
 GENDER_MARGIN_SHARE_SQL = f"""
@@ -178,7 +179,7 @@ def january_channel_returns(spark: SparkSession, base_dir: str,
          .agg(M.items(), M.returned())
          .select("year", "month", "traffic_source", "items",
                  r2(M.return_rate_pct()).alias("return_rate_pct")))
-    return g.orderBy("year", F.col("return_rate_pct").desc(), "traffic_source")
+    return sort_small(g, "year", F.col("return_rate_pct").desc(), "traffic_source")
 
 
 JANUARY_CHANNEL_RETURNS_SQL = f"""

@@ -40,11 +40,19 @@ def check_schema(found: StructType, declared: StructType, where: str) -> None:
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+# Paths whose schema has been checked in a session: the footer read costs a small Spark job,
+# so each (application, path) is checked once.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema, failing on a mismatch."""
     declared = SCHEMAS[name]
     path = table_path(base_dir, name)
-    check_schema(spark.read.parquet(path).schema, declared, path)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, declared, path)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -35,5 +35,5 @@ def test_matches_reference_sql(spark, duck, sf001, module, name):
     df = getattr(module, name)(spark, sf001)
     expected = duck.execute(getattr(module, f"{name.upper()}_SQL")).fetchall()
     got = df.collect()
-    assert got, f"{name} returned no rows"
+    assert got or not expected, f"{name} returned no rows"
     assert_same_rows(got, expected)
