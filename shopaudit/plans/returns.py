@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopaudit.functions import measures as M
-from shopaudit.functions.expressions import elapsed_days, r2
+from shopaudit.functions.expressions import band, elapsed_days, r2
 from shopaudit.operators.ranking import sort_small, top_k_per_group
 from shopaudit.operators.sales import settled_items
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
@@ -557,3 +557,88 @@ g AS (SELECT category, product_id, count(*) AS items, sum(m) AS margin FROM b GR
 r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY margin DESC NULLS LAST, product_id) AS rk FROM g)
 SELECT category, rk::INT AS rank, product_id, items, {S.r('margin')} AS margin FROM r WHERE rk <= 5
 """
+
+
+def category_health_bands(spark: SparkSession, base_dir: str,
+                          scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
+    """Return-rate and gross-margin bands for every category and month in one pass.
+
+    The same four bands as the monthly health grading (Excellent, Acceptable, Concerning,
+    Critical), graded on unrounded rates, so categories can be compared side by side.
+    """
+    base = settled_items(Shop.load(spark, base_dir), scope.with_category(None))
+    m = monthly_sales(base, scope.return_cost_rate, "category")
+    rr, gm = F.col("return_rate_pct"), F.col("gross_margin_pct")
+    return m.select("category", "year", "month", "items", r2(rr).alias("return_rate_pct"),
+                    return_band(rr).alias("return_band"), r2(gm).alias("gross_margin_pct"),
+                    margin_band(gm).alias("margin_band"))
+
+
+def return_band(x):
+    """Return rate in percent: below 15, 15 to 25, above 25 to 35, above 35."""
+    return band(x, [(x < 15, "Excellent"), (x <= 25, "Acceptable"), (x <= 35, "Concerning"),
+                    (x > 35, "Critical")])
+
+
+def margin_band(x):
+    """Gross margin in percent: above 55, 45 to 55, 35 to below 45, below 35."""
+    return band(x, [(x > 55, "Excellent"), (x >= 45, "Acceptable"), (x >= 35, "Concerning"),
+                    (x < 35, "Critical")])
+
+
+CATEGORY_HEALTH_BANDS_SQL = f"""
+WITH {S.ITEMS},
+b AS (
+  SELECT p.category, i.sale_price AS price, p.cost, (i.status = 'Returned') AS is_returned, o.delivered_at
+  FROM items i JOIN shop_orders o ON o.order_id = i.order_id JOIN products p ON p.id = i.product_id
+  WHERE i.status IN ('Complete', 'Returned') AND {S.in_window('o.delivered_at')}
+),
+m AS (SELECT category, year(delivered_at)::INT AS year, month(delivered_at)::INT AS month, count(*) AS items,
+        {S.pct('count(*) FILTER (WHERE is_returned)', 'count(*)')} AS rr,
+        {S.pct('sum(price - cost)', 'sum(price)')} AS gm
+      FROM b GROUP BY 1, 2, 3)
+SELECT category, year, month, items, {S.r('rr')} AS return_rate_pct,
+  CASE WHEN rr < 15 THEN 'Excellent' WHEN rr <= 25 THEN 'Acceptable' WHEN rr <= 35 THEN 'Concerning' WHEN rr > 35 THEN 'Critical' END AS return_band,
+  {S.r('gm')} AS gross_margin_pct,
+  CASE WHEN gm > 55 THEN 'Excellent' WHEN gm >= 45 THEN 'Acceptable' WHEN gm >= 35 THEN 'Concerning' WHEN gm < 35 THEN 'Critical' END AS margin_band
+FROM m
+"""
+
+
+def refund_adjusted_margin(spark: SparkSession, base_dir: str,
+                           scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
+    """Monthly margin if returned items were refunded, beside the estimated net margin.
+
+    The audit's net margin keeps returned items' revenue and charges an estimated handling
+    cost.  Here returned items' prices are refunded and their goods restocked at cost, so
+    only kept items earn margin: kept_revenue = revenue of items not returned, kept_margin =
+    their summed margins, and refund_adjusted_pct = 100 x (kept_margin - return cost) /
+    kept_revenue.  The gap to ``net_margin_pct`` is what counting refunded revenue hides.
+    """
+    base = settled_items(Shop.load(spark, base_dir), scope)
+    kept = ~F.col("is_returned")
+    m = (base.groupBy(F.year("delivered_at").alias("year"), F.month("delivered_at").alias("month"))
+         .agg(*M.sales_sums(),
+              F.sum(F.when(kept, F.col("price"))).alias("kept_revenue"),
+              F.sum(F.when(kept, F.col("price") - F.col("cost"))).alias("kept_margin")))
+    m = M.with_sales_rates(m, scope.return_cost_rate)
+    adjusted = M.pct(F.col("kept_margin").cast("double") - F.col("return_cost"), "kept_revenue")
+    return m.select("year", "month", "items", "returned", r2("revenue").alias("revenue"),
+                    r2("kept_revenue").alias("kept_revenue"),
+                    r2("net_margin_pct").alias("net_margin_pct"),
+                    r2(adjusted).alias("refund_adjusted_pct"),
+                    r2(F.col("net_margin_pct") - adjusted).alias("hidden_pts"))
+
+
+REFUND_ADJUSTED_MARGIN_SQL = f"""
+WITH {S.SETTLED},
+m AS (SELECT year(delivered_at)::INT AS year, month(delivered_at)::INT AS month, {S.SUMS},
+        sum(price) FILTER (WHERE NOT is_returned) AS kept_revenue,
+        sum(price - cost) FILTER (WHERE NOT is_returned) AS kept_margin
+      FROM settled GROUP BY 1, 2),
+x AS (SELECT *, {S.net_pct()} AS net, {S.pct('kept_margin::DOUBLE - ' + S.return_cost(), 'kept_revenue')} AS adj FROM m)
+SELECT year, month, items, returned::BIGINT AS returned, {S.r('revenue')} AS revenue,
+  {S.r('kept_revenue')} AS kept_revenue, {S.r('net')} AS net_margin_pct,
+  {S.r('adj')} AS refund_adjusted_pct, {S.r('net - adj')} AS hidden_pts
+FROM x
+"""

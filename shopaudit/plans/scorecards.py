@@ -24,6 +24,7 @@ from shopaudit.operators.ranking import sort_small
 from shopaudit.operators.sales import item_clock_items, settled_items
 from shopaudit.params import DEFAULT_SCOPE, SETTLED_STATUSES, AuditScope
 from shopaudit.plans import _sql as S
+from shopaudit.plans.returns import margin_band, return_band
 from shopaudit.plans.site import EVENTS_SQL, LEAD_TIME_SQL, REPEAT_BUYERS_SQL, REPEAT_ORDERS_SQL
 from shopaudit.sources.tables import Shop
 
@@ -206,19 +207,9 @@ SELECT y::INT AS year, m::INT AS month, {S.r('coalesce(sum(item_rev), 0)')} AS i
 FROM r GROUP BY 1, 2
 """
 
-# Grading bands of the audit's three health metrics, in percent.  Return rate: below 15,
-# 15 to 25, above 25 to 35, above 35.  Gross margin: above 55, 45 to 55, 35 to below 45,
-# below 35.  Bounce rate: below 20, 20 to 35, above 35 to 50, above 50.
-def return_band(x):
-    return band(x, [(x < 15, "Excellent"), (x <= 25, "Acceptable"), (x <= 35, "Concerning"),
-                    (x > 35, "Critical")])
-
-
-def margin_band(x):
-    return band(x, [(x > 55, "Excellent"), (x >= 45, "Acceptable"), (x >= 35, "Concerning"),
-                    (x < 35, "Critical")])
-
-
+# Grading bands of the audit's health metrics, in percent.  Return rate and gross margin
+# share their bands with the per-category grading; bounce rate: below 20, 20 to 35, above
+# 35 to 50, above 50.
 def bounce_band(x):
     return band(x, [(x < 20, "Excellent"), (x <= 35, "Acceptable"), (x <= 50, "Concerning"),
                     (x > 50, "Critical")])
