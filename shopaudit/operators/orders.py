@@ -115,12 +115,16 @@ ORDER_STATE = ("status", "shipped_at", "delivered_at", "returned_at")
 
 
 def unique_updates(updates: DataFrame) -> DataFrame:
-    """One row per update id, keeping its first arrival time.
+    """One row per update id: the copy that arrived first (earliest ``ingested_at``).
 
-    Re-sent copies are equal except for their later ``ingested_at``.
+    Re-sent copies normally repeat the update with a later arrival time; whatever a later
+    copy carries, the first arrival is the update.
     """
-    cols = [c for c in updates.columns if c != "ingested_at"]
-    return updates.groupBy(*cols).agg(F.min("ingested_at").alias("ingested_at"))
+    cols = [c for c in updates.columns if c not in ("update_id", "ingested_at")]
+    first = F.min(F.struct("ingested_at", *cols)).alias("_first")
+    return updates.groupBy("update_id").agg(first).select(
+        "update_id", *[F.col(f"_first.{c}").alias(c) for c in cols],
+        F.col("_first.ingested_at").alias("ingested_at"))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Plan notes for large data: a monitoring crawler reuses one session id on a large share of
 all events, so no operator here hash-partitions raw events by session id alone.
-Deduplication shuffles on the event id (evenly spread); per-session counts use partial
-aggregation, so each task sends at most one row per (month, session) it holds.
+Deduplication keeps each id's first arrival and shuffles on the event id (evenly spread);
+per-session counts use partial aggregation, so each task sends at most one row per
+(month, session) it holds.
 """
 
 from __future__ import annotations
@@ -18,17 +19,30 @@ from shopaudit.sources.tables import Shop
 PURCHASE = "purchase"
 
 
+def first_arrivals(events: DataFrame, *columns: str) -> DataFrame:
+    """One row per event id: the copy that arrived first, with its ``columns``.
+
+    A minimum over a struct led by ``ingested_at`` is one aggregation keyed by the id
+    (evenly spread, combined map-side); the other columns only break exact arrival ties.
+    Whatever a later copy carries, the first arrival decides the event's values.
+    """
+    cols = [c for c in dict.fromkeys(columns) if c not in ("id", "ingested_at")]
+    first = F.min(F.struct("ingested_at", *cols)).alias("_first")
+    return events.groupBy("id").agg(first).select(
+        "id", F.col("_first.ingested_at").alias("ingested_at"),
+        *[F.col(f"_first.{c}").alias(c) for c in cols])
+
+
 def unique_events(shop: Shop, *columns: str, scope: AuditScope | None = None) -> DataFrame:
-    """One row per event id with ``columns``; re-delivered copies differ only in arrival time.
+    """Each event once (its first arrival) with ``columns``, in the scope's window if given.
 
-    ``columns`` must not include ``ingested_at``.  Grouping on every kept column (id
-    included) is a deduplication that lets the date filter reach the Parquet scan.
+    The window applies to the first arrival's event time, so it is filtered after the
+    deduplication: a later copy must not bring an event into or out of the window.
     """
-    events = shop.raw_events
+    events = first_arrivals(shop.raw_events, *columns)
     if scope is not None:
         events = events.where(in_window("created_at", scope.start, scope.end))
-    cols = list(dict.fromkeys(("id",) + columns))
-    return events.select(*cols).distinct()
+    return events
 
 
 def monthly_funnel_sums(events: DataFrame) -> DataFrame:

@@ -35,6 +35,12 @@ def in_window(ts: str) -> str:
 
 ITEMS = "items AS (SELECT DISTINCT * FROM order_items)"
 
+# Each event id and each update id once: the copy that arrived first.
+FIRST_EVENTS = ("ev1 AS (SELECT * FROM web_events "
+                "QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at) = 1)")
+FIRST_UPDATES = ("up1 AS (SELECT * FROM order_updates "
+                 "QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY ingested_at) = 1)")
+
 # Settled items of the audited category on the order delivery clock, one row per item id.
 SETTLED = f"""{ITEMS},
 settled AS (

@@ -56,13 +56,12 @@ def write_clean_web_events(spark: SparkSession, base_dir: str, out_dir: str) ->
      .parquet(f"{out_dir}/clean_web_events"))
 
 
-CLEAN_WEB_EVENTS_SQL = """
-SELECT id, user_id, sequence_number, session_id, created_at, min(ingested_at) AS ingested_at,
+CLEAN_WEB_EVENTS_SQL = f"""
+WITH {S.FIRST_EVENTS}
+SELECT id, user_id, sequence_number, session_id, created_at, ingested_at,
   ip_address, browser, traffic_source, uri, event_type, CAST(created_at AS DATE) AS event_date,
-  date_sub('second', created_at, min(ingested_at)) AS lateness_seconds
-FROM web_events
-GROUP BY id, user_id, sequence_number, session_id, created_at, ip_address, browser,
-  traffic_source, uri, event_type
+  date_sub('second', created_at, ingested_at) AS lateness_seconds
+FROM ev1
 """
 
 
@@ -148,9 +147,10 @@ def unmatched_order_updates(spark: SparkSession, base_dir: str) -> DataFrame:
                                                "left_anti")
 
 
-ORDERS_SNAPSHOT_MERGE_SQL = """
-WITH u AS (SELECT update_id, order_id, status, changed_at, shipped_at, delivered_at, returned_at,
-             min(ingested_at) AS ing FROM order_updates GROUP BY ALL),
+ORDERS_SNAPSHOT_MERGE_SQL = f"""
+WITH {S.FIRST_UPDATES},
+u AS (SELECT update_id, order_id, status, changed_at, shipped_at, delivered_at, returned_at,
+        ingested_at AS ing FROM up1),
 w AS (SELECT order_id, arg_max(update_id, (changed_at, ing, update_id)) AS win FROM u GROUP BY 1),
 x AS (SELECT u.* FROM u JOIN w ON u.order_id = w.order_id AND u.update_id = w.win)
 SELECT o.order_id, o.user_id,

@@ -25,8 +25,9 @@ def monthly_web_funnel(spark: SparkSession, base_dir: str,
                     r2("bounce_rate_pct").alias("bounce_rate_pct"))
 
 
-EVENTS_SQL = f"""ev AS (
-  SELECT DISTINCT id, session_id, event_type, created_at FROM web_events
+EVENTS_SQL = f"""{S.FIRST_EVENTS},
+ev AS (
+  SELECT id, session_id, event_type, created_at FROM ev1
   WHERE {S.in_window('created_at')}
 ),
 ps AS (SELECT year(created_at) AS y, month(created_at) AS m, session_id, count(*) AS n,
@@ -154,8 +155,9 @@ def session_step_funnel(spark: SparkSession, base_dir: str,
 
 
 SESSION_STEP_FUNNEL_SQL = f"""
-WITH ev AS (SELECT DISTINCT id, session_id, event_type, created_at, sequence_number
-            FROM web_events WHERE session_id IS NOT NULL),
+WITH {S.FIRST_EVENTS},
+ev AS (SELECT id, session_id, event_type, created_at, sequence_number
+       FROM ev1 WHERE session_id IS NOT NULL),
 o AS (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY created_at, sequence_number, id) AS pos FROM ev),
 s AS (SELECT session_id, min(created_at) AS first_at,
         min(pos) FILTER (WHERE event_type = 'product') AS fp FROM o GROUP BY 1),

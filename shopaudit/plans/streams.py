@@ -91,19 +91,18 @@ def stream_live_returns_scorecard(spark: SparkSession, base_dir: str,
 
 # Reference statements of the streams' final results: each equals its batch counterpart.
 
-STREAM_CLEAN_EVENTS_SQL = """
-SELECT id, user_id, sequence_number, session_id, created_at, min(ingested_at) AS ingested_at,
+STREAM_CLEAN_EVENTS_SQL = f"""
+WITH {S.FIRST_EVENTS}
+SELECT id, user_id, sequence_number, session_id, created_at, ingested_at,
   ip_address, browser, traffic_source, uri, event_type
-FROM web_events
-GROUP BY id, user_id, sequence_number, session_id, created_at, ip_address, browser,
-  traffic_source, uri, event_type
+FROM ev1
 """
 
 STREAM_MONTHLY_FUNNEL_SQL = MONTHLY_WEB_FUNNEL_SQL
 
-STREAM_SESSION_VISITS_SQL = """
-WITH e AS (SELECT DISTINCT id, session_id, created_at, event_type FROM web_events
-           WHERE session_id IS NOT NULL),
+STREAM_SESSION_VISITS_SQL = f"""
+WITH {S.FIRST_EVENTS},
+e AS (SELECT id, session_id, created_at, event_type FROM ev1 WHERE session_id IS NOT NULL),
 g AS (SELECT *, CASE WHEN lag(created_at) OVER w IS NULL
                        OR created_at > lag(created_at) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
       FROM e WINDOW w AS (PARTITION BY session_id ORDER BY created_at)),
@@ -113,15 +112,17 @@ SELECT session_id, min(created_at) AS visit_start, max(created_at) AS visit_end,
 FROM v GROUP BY session_id, vid
 """
 
-STREAM_HOURLY_PURCHASES_SQL = """
-WITH e AS (SELECT DISTINCT id, session_id, event_type, created_at FROM web_events)
+STREAM_HOURLY_PURCHASES_SQL = f"""
+WITH {S.FIRST_EVENTS},
+e AS (SELECT id, session_id, event_type, created_at FROM ev1)
 SELECT date_trunc('hour', created_at) AS hour_start, count(*) AS events,
   count(*) FILTER (WHERE event_type = 'purchase') AS purchases, count(DISTINCT session_id) AS sessions
 FROM e GROUP BY 1
 """
 
 STREAM_LATE_ARRIVALS_SQL = f"""
-WITH f AS (SELECT id, min(ingested_at) AS ing, any_value(created_at) AS created_at FROM web_events GROUP BY id),
+WITH {S.FIRST_EVENTS},
+f AS (SELECT id, ingested_at AS ing, created_at FROM ev1),
 firsts AS (SELECT CAST(ing AS DATE) AS d, count(*) AS events,
              count(*) FILTER (WHERE ing > created_at + INTERVAL 1 HOUR) AS late,
              max(date_sub('second', created_at, ing)) AS mx FROM f GROUP BY 1),
@@ -132,9 +133,9 @@ SELECT alls.d AS arrival_date, coalesce(events, 0) AS events, coalesce(late, 0)
 FROM alls LEFT JOIN firsts USING (d)
 """
 
-STREAM_CRAWLER_SESSIONS_SQL = """
-WITH e AS (SELECT DISTINCT id, session_id, ip_address, created_at FROM web_events
-           WHERE session_id IS NOT NULL)
+STREAM_CRAWLER_SESSIONS_SQL = f"""
+WITH {S.FIRST_EVENTS},
+e AS (SELECT id, session_id, ip_address, created_at FROM ev1 WHERE session_id IS NOT NULL)
 SELECT session_id, CAST(created_at AS DATE) AS event_date, count(*) AS events,
   count(DISTINCT ip_address) AS distinct_ips, min(created_at) AS first_seen, max(created_at) AS last_seen
 FROM e GROUP BY 1, 2 HAVING count(*) > 20
@@ -142,8 +143,9 @@ FROM e GROUP BY 1, 2 HAVING count(*) > 20
 
 STREAM_ORDER_STATUS_UPSERT_SQL = ORDERS_SNAPSHOT_MERGE_SQL
 
-STREAM_DAILY_STATUS_CHANGES_SQL = """
-WITH u AS (SELECT DISTINCT update_id, order_id, status, changed_at FROM order_updates)
+STREAM_DAILY_STATUS_CHANGES_SQL = f"""
+WITH {S.FIRST_UPDATES},
+u AS (SELECT update_id, order_id, status, changed_at FROM up1)
 SELECT CAST(changed_at AS DATE) AS change_date, status, count(DISTINCT update_id) AS updates,
   count(DISTINCT order_id) AS orders
 FROM u GROUP BY 1, 2

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopaudit.functions.expressions import elapsed_seconds
+from shopaudit.operators.web import first_arrivals
 from shopaudit.params import RETURNED, STANDARD_STATUSES
 from shopaudit.sources.schemas import KEYS, SCHEMAS
 from shopaudit.sources.tables import Shop
@@ -50,13 +51,9 @@ def quarantined_items(shop: Shop) -> DataFrame:
 
 
 def clean_events(shop: Shop) -> DataFrame:
-    """One row per event id, first arrival kept, with event date and lateness in seconds.
-
-    Copies agree on every column but ``ingested_at``, so grouping on all the others and
-    taking the earliest arrival is the deduplication.
-    """
-    cols = [c for c in SCHEMAS["web_events"].fieldNames() if c != "ingested_at"]
-    firsts = shop.raw_events.groupBy(*cols).agg(F.min("ingested_at").alias("ingested_at"))
+    """One row per event id - the copy that arrived first, all columns as stored - with
+    the event date and the lateness in whole seconds."""
+    firsts = first_arrivals(shop.raw_events, *SCHEMAS["web_events"].fieldNames())
     return firsts.select(*SCHEMAS["web_events"].fieldNames(),
                          F.to_date("created_at").alias("event_date"),
                          elapsed_seconds("created_at", "ingested_at").alias("lateness_seconds"))

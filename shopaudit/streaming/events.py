@@ -5,7 +5,8 @@ One stream reads the raw events in arrival order.  Each micro-batch:
 1. collapses copies inside the batch to their first arrival (earliest ``ingested_at``);
 2. drops ids already stored by earlier batches - an anti join on ``(event_date, id)``
    against the clean table, partitioned by event date, so dynamic partition pruning reads
-   only the days present in the batch (copies share ``created_at`` and thus the day);
+   only the days present in the batch.  This relies on the feed's rule that a re-delivered
+   copy repeats the event, ``created_at`` included, and only its arrival time differs;
 3. appends the new first arrivals to the clean table under ``batch_id=N``;
 4. writes each monitor's partial aggregate of those rows under ``batch_id=N``.
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopaudit.functions.expressions import elapsed_seconds, in_window, pct, r2
-from shopaudit.operators.web import PURCHASE, visits
+from shopaudit.operators.web import PURCHASE, first_arrivals, visits
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
 from shopaudit.sources.schemas import WEB_EVENTS
 from shopaudit.streaming.common import read_feed, read_table_or_none, run_batches, write_partitions
@@ -48,8 +49,7 @@ class EventStream:
         run_batches(stream, self._handle, self.path("_checkpoint"))
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        keys = [c for c in EVENT_COLUMNS if c != "ingested_at"]
-        firsts = (batch.groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at"))
+        firsts = (first_arrivals(batch, *EVENT_COLUMNS)
                   .withColumn("event_date", F.to_date("created_at")))
         stored = read_table_or_none(self.spark, self.path("clean_events"))
         if stored is not None:

@@ -24,8 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopaudit.operators.orders import apply_updates, latest_updates
-from shopaudit.sources.schemas import ORDER_UPDATES
+from shopaudit.operators.orders import apply_updates, latest_updates, unique_updates
 from shopaudit.sources.tables import Shop
 from shopaudit.streaming.common import read_feed, read_table_or_none, run_batches, write_partitions
 
@@ -60,8 +59,7 @@ class OrderFeedStream:
         run_batches(stream, self._handle, self.path("_checkpoint"))
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        keys = [c for c in ORDER_UPDATES.fieldNames() if c != "ingested_at"]
-        firsts = batch.groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at"))
+        firsts = unique_updates(batch)
         tag = F.lit(batch_id).alias("batch_id")
 
         changes = firsts.select(F.to_date("changed_at").alias("change_date"), "status",

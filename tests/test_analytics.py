@@ -11,7 +11,8 @@ from shopaudit.plans import analytics as A
 def test_monthly_sessions_within_five_percent(spark, duck, sf001):
     got = {(r.year, r.month): r for r in A.approx_monthly_sessions(spark, sf001).collect()}
     exact = duck.execute("""
-        WITH e AS (SELECT DISTINCT id, session_id, user_id, created_at FROM web_events)
+        WITH e AS (SELECT * FROM web_events
+                   QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at) = 1)
         SELECT year(created_at), month(created_at), count(*), count(DISTINCT session_id),
                count(DISTINCT user_id) FROM e GROUP BY 1, 2""").fetchall()
     assert len(got) == len(exact)
@@ -93,8 +94,11 @@ def test_price_quartiles(spark, duck, sf001):
 
 
 def test_shared_ip_groups_match_union_find(spark, duck, sf001):
-    edges = duck.execute("""SELECT DISTINCT user_id, ip_address FROM web_events
-                            WHERE user_id IS NOT NULL AND ip_address IS NOT NULL""").fetchall()
+    edges = duck.execute("""
+        WITH e AS (SELECT * FROM web_events
+                   QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at) = 1)
+        SELECT DISTINCT user_id, ip_address FROM e
+        WHERE user_id IS NOT NULL AND ip_address IS NOT NULL""").fetchall()
     parent = {}
 
     def find(x):
