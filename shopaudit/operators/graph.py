@@ -1,15 +1,29 @@
-"""Connected components of a bipartite graph, by iterative minimum-label propagation.
+"""Connected components of a bipartite graph, by alternating star contraction.
 
 Members (for example customers) are linked through shared attributes (for example IP
-addresses).  The graph is kept bipartite - member to attribute edges - so an attribute
-shared by many members costs one edge per member, never one per pair of members.
-
-Each round sends every member's label to its attributes (minimum per attribute) and back
-(minimum per member).  Both steps are aggregations, so a hot attribute is pre-aggregated on
-the map side.  The loop stops when no label changes; the number of rounds grows with the
-graph's diameter, not with its size.  Each round's labels are written with ``checkpoint()``
-to the session's shared checkpoint folder, which cuts the lineage: a lost executor costs
-at most one round of recomputation.
+addresses).  Each attribute first becomes a star: every member holding it is linked to
+the attribute's smallest member.  An attribute shared by many members therefore costs one
+link per member, never one per pair of members, and connectivity is unchanged.
+
+The member links are then contracted with the alternating large-star / small-star rounds
+of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
+
+* large star: every node's larger neighbours are re-linked to the node's smallest
+  neighbour (or the node itself);
+* small star: every node and its smaller neighbours are re-linked to the smallest of them.
+
+Links are kept oriented from the larger to the smaller id.  Neither step adds links, and
+the rounds needed grow with the logarithm of the component size, not with its diameter
+(a chain of a million shared addresses settles in a few dozen rounds, where plain label
+propagation would need a million).  The work stops when the links form stars: every
+member has at most one parent and no parent has a parent of its own; the parent is then
+the component's smallest member.
+
+Every step is an aggregation by node followed by a join of the links with one row per
+node, so a node with a third of all links is pre-aggregated on the map side and its join
+partition can be split by adaptive execution.  Each round's links are written with
+``checkpoint()`` to the session's shared checkpoint folder, which cuts the lineage: a lost
+executor costs at most one round of recomputation.
 """
 
 from __future__ import annotations
@@ -21,31 +35,58 @@ from shopaudit.session import storage_root
 
 
 class NoConvergence(RuntimeError):
-    """Label propagation did not settle within the allowed rounds."""
+    """The links did not settle into stars within the allowed rounds."""
+
+
+def _flip(links: DataFrame) -> DataFrame:
+    return links.select(F.col("v").alias("u"), F.col("u").alias("v"))
+
+
+def large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    both = links.unionByName(_flip(links))
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (both.where(F.col("v") > F.col("u")).join(low, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    low = links.groupBy("u").agg(F.min("v").alias("m"))
+    neighbours = (links.join(low, "u").where(F.col("v") != F.col("m"))
+                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
+    return neighbours.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _is_star_forest(links: DataFrame) -> bool:
+    two_parents = links.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    if two_parents.limit(1).count():
+        return False
+    parents_with_parent = links.select("v").join(
+        links.select(F.col("u").alias("v")), "v", "left_semi")
+    return parents_with_parent.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, member: str, attribute: str,
-                         max_rounds: int = 200) -> DataFrame:
+                         max_rounds: int = 100) -> DataFrame:
     """Label every member with the smallest member id of its component.
 
-    ``edges`` holds distinct ``(member, attribute)`` pairs, neither NULL.  Returns
-    ``(member, component)``.  Raises :class:`NoConvergence` rather than returning a
-    partial labelling.
+    ``edges`` holds ``(member, attribute)`` pairs, neither NULL.  Returns
+    ``(member, component)``, one row per member.  Raises :class:`NoConvergence` rather
+    than returning a partial labelling.
     """
     storage_root(edges.sparkSession)
-    edges = edges.select(member, attribute).distinct().checkpoint()
-    labels = edges.groupBy(member).agg(F.min(member).alias("label")).checkpoint()
+    edges = edges.select(member, attribute).distinct()
+    hub = edges.groupBy(attribute).agg(F.min(member).alias("hub"))
+    links = (edges.join(hub, attribute).where(F.col(member) != F.col("hub"))
+             .select(F.col(member).alias("u"), F.col("hub").alias("v")).distinct()
+             .checkpoint())
     for _ in range(max_rounds):
-        attr_labels = (edges.join(labels, member)
-                       .groupBy(attribute).agg(F.min("label").alias("alabel")))
-        proposed = (edges.join(attr_labels, attribute)
-                    .groupBy(member).agg(F.min("alabel").alias("candidate")))
-        new = (labels.join(proposed, member, "left")
-               .select(member, F.least("label", F.coalesce("candidate", "label")).alias("label"),
-                       (F.col("candidate") < F.col("label")).alias("changed")))
-        new = new.checkpoint()
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.select(member, "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise NoConvergence(f"labels still changing after {max_rounds} rounds")
+        if _is_star_forest(links):
+            break
+        links = small_star(large_star(links)).checkpoint()
+    else:
+        raise NoConvergence(f"links still not stars after {max_rounds} rounds")
+    parent = links.select(F.col("u").alias(member), F.col("v").alias("component"))
+    return (edges.select(member).distinct().join(parent, member, "left")
+            .select(member, F.coalesce("component", member).alias("component")))

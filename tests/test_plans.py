@@ -42,7 +42,7 @@ def _reports():
 @pytest.mark.parametrize("report", _reports())
 def test_no_pair_joins_or_python(spark, sf001, report):
     if report.__name__ == "shared_ip_user_groups":
-        pytest.skip("runs label propagation rounds while building the result")
+        pytest.skip("runs star-contraction rounds while building the result")
     text = plan_text(report(spark, sf001))
     for op in PAIR_JOINS + PYTHON_EXEC:
         assert op not in text, op
