@@ -5,7 +5,14 @@ needs each of its products in at least ``s`` orders, so baskets are first reduce
 frequent products.  Pairs are then formed by joining each basket with itself on the order
 id, ``a < b``, counting each pair once per order.  The work per order grows with the square
 of its number of distinct frequent products, which is exactly the number of pairs that
-order supports; adaptive execution splits an unusually large order across tasks.
+order supports.
+
+An order far larger than usual would put all of its pairs into one join task.  Such an
+order's products are dealt by a hash into ``k`` slices, and the join runs on
+``(order, slice of a, slice of b)``: each of the ``k x k`` cells is its own join key, so
+a hot order spreads over up to ``k x k`` tasks of at most ``slice_size`` squared pairs
+each.  Every pair still meets exactly once, in the cell of its two products' slices.
+Ordinary orders have one slice and are joined as they are.
 """
 
 from __future__ import annotations
@@ -14,20 +21,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def co_purchase(baskets: DataFrame, min_support: int = 3) -> DataFrame:
+def co_purchase(baskets: DataFrame, min_support: int = 3, slice_size: int = 1000) -> DataFrame:
     """Pairs ``a < b`` with support, each product's order count, and lift.
 
     ``baskets`` holds ``(order_id, product_id)`` rows, possibly repeated.  Lift is
-    ``support x orders / (orders_a x orders_b)``, unrounded.
+    ``support x orders / (orders_a x orders_b)``, unrounded.  ``slice_size`` bounds how
+    many of one order's frequent products enter a single join cell.
     """
     baskets = baskets.select("order_id", "product_id").distinct()
     orders = baskets.select("order_id").distinct()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = per_product.where(F.col("n") >= min_support)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+
+    # Orders needing more than one slice; an ordinary order finds no row here.
+    hot = (kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+           .where(F.col("_size") > slice_size)
+           .select("order_id", F.ceil(F.col("_size") / slice_size).cast("int").alias("_k")))
+    sliced = kept.join(hot, "order_id", "left").withColumn("_k", F.coalesce("_k", F.lit(1)))
+    own_slice = F.pmod(F.xxhash64("product_id"), F.col("_k")).cast("int")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
+    a = sliced.select("order_id", F.col("product_id").alias("product_a"),
+                      own_slice.alias("_sa"), every_slice.alias("_sb"))
+    b = sliced.select("order_id", F.col("product_id").alias("product_b"),
+                      every_slice.alias("_sa"), own_slice.alias("_sb"))
+    pairs = (a.join(b, ["order_id", "_sa", "_sb"])
+             .where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("support"))
              .where(F.col("support") >= min_support))
     na = frequent.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a"))

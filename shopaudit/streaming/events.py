@@ -13,11 +13,17 @@ One stream reads the raw events in arrival order.  Each micro-batch:
 A replayed batch rewrites exactly its own partitions, so restarts never count twice, and
 no event is dropped for lateness.  Monitor results are the partials summed at read time;
 the partials are additive or carry the keys their distinct counts need.
+
+Partials accumulate one partition per batch.  ``compact`` folds every monitor's partials
+up to a finished batch into one snapshot per monitor, written to a new folder and then
+recorded in a small log table; readers take the latest recorded snapshot plus the
+partials of later batches, so a compaction that stops half-way is simply not used.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +37,17 @@ from shopaudit.streaming.common import read_feed, read_table_or_none, run_batche
 EVENT_COLUMNS = WEB_EVENTS.fieldNames()
 LATE_AFTER_SECONDS = 3600
 
+# How each monitor's partial rows fold together: grouping keys, then value columns with
+# the aggregate that combines them.  Folding is associative, so snapshots fold again.
+MONITORS = {
+    "partial_funnel": (["year", "month", "session_id"], {"n": F.sum, "p": F.sum}),
+    "partial_hourly": (["hour_start", "session_id"], {"n": F.sum, "p": F.sum}),
+    "partial_crawler": (["session_id", "event_date", "ip_address"],
+                        {"n": F.sum, "first_seen": F.min, "last_seen": F.max}),
+    "partial_arrivals": (["arrival_date"], {"events": F.sum, "late_events": F.sum,
+                                            "max_delay_seconds": F.max, "redelivered": F.sum}),
+}
+
 
 class EventStream:
     """The event ingestion stream and its monitor tables under one ``root`` folder."""
@@ -39,6 +56,7 @@ class EventStream:
                  scope: AuditScope = DEFAULT_SCOPE, files_per_batch: int | None = None):
         self.spark, self.base_dir, self.root, self.scope = spark, base_dir, root, scope
         self.files_per_batch = files_per_batch
+        self.last_batch: int | None = None
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -49,6 +67,7 @@ class EventStream:
         run_batches(stream, self._handle, self.path("_checkpoint"))
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.last_batch = batch_id
         firsts = (first_arrivals(batch, *EVENT_COLUMNS)
                   .withColumn("event_date", F.to_date("created_at")))
         stored = read_table_or_none(self.spark, self.path("clean_events"))
@@ -101,15 +120,69 @@ class EventStream:
             F.sum("copy").alias("redelivered"))
         write_partitions(late.select("*", tag), self.path("partial_arrivals"), "batch_id")
 
+    # Compaction of the monitor partials.
+
+    def _fold(self, rows: DataFrame, name: str) -> DataFrame:
+        keys, folds = MONITORS[name]
+        return rows.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in folds.items()])
+
+    def _snapshot(self, name: str) -> tuple[int, str] | None:
+        """The latest recorded snapshot of a monitor: (last batch folded, folder)."""
+        log = read_table_or_none(self.spark, self.path("compaction_log"))
+        if log is None:
+            return None
+        row = (log.where(F.col("monitor") == name)
+               .agg(F.max_by(F.struct("upto", "path"), "upto").alias("s")).first())
+        return None if row is None or row.s is None else (row.s.upto, row.s.path)
+
+    def _monitor(self, name: str) -> DataFrame:
+        """A monitor's rows: its latest snapshot and the partials of later batches."""
+        keys, folds = MONITORS[name]
+        cols = [*keys, *folds]
+        partial = self.spark.read.parquet(self.path(name))
+        snapshot = self._snapshot(name)
+        if snapshot is None:
+            return partial.select(*cols)
+        upto, folder = snapshot
+        return (self.spark.read.parquet(folder).select(*cols)
+                .unionByName(partial.where(F.col("batch_id") > upto).select(*cols)))
+
+    def compact(self, upto: int | None = None) -> int | None:
+        """Fold each monitor's partials of batches up to ``upto`` into a new snapshot.
+
+        ``upto`` defaults to the last batch this job finished; pass it explicitly when
+        compacting from another process, and only for batches the stream has committed.
+        Returns the batch folded up to, or ``None`` when there is nothing to fold.
+        """
+        upto = self.last_batch if upto is None else upto
+        if upto is None:
+            return None
+        entries = []
+        for name in MONITORS:
+            snapshot = self._snapshot(name)
+            if snapshot is not None and snapshot[0] >= upto:
+                continue
+            keys, folds = MONITORS[name]
+            cols = [*keys, *folds]
+            rows = self.spark.read.parquet(self.path(name)).where(F.col("batch_id") <= upto)
+            if snapshot is not None:
+                rows = (self.spark.read.parquet(snapshot[1]).select(*cols)
+                        .unionByName(rows.where(F.col("batch_id") > snapshot[0]).select(*cols)))
+            folder = self.path(os.path.join("compacted", name, f"upto={upto}-{uuid.uuid4().hex}"))
+            self._fold(rows.select(*cols), name).write.parquet(folder)
+            entries.append((name, upto, folder))
+        if entries:
+            (self.spark.createDataFrame(entries, "monitor string, upto long, path string")
+             .coalesce(1).write.mode("append").parquet(self.path("compaction_log")))
+        return upto
+
     # Final views, read from the tables the stream maintains.
 
     def clean_events(self) -> DataFrame:
         return self.spark.read.parquet(self.path("clean_events")).select(*EVENT_COLUMNS)
 
     def monthly_funnel(self) -> DataFrame:
-        per_session = (self.spark.read.parquet(self.path("partial_funnel"))
-                       .groupBy("year", "month", "session_id")
-                       .agg(F.sum("n").alias("n"), F.sum("p").alias("p")))
+        per_session = self._fold(self._monitor("partial_funnel"), "partial_funnel")
         m = per_session.groupBy("year", "month").agg(
             F.count("session_id").alias("sessions"), F.sum("p").alias("purchases"),
             F.count_if(F.col("n") == 1).alias("bounced"), F.count(F.lit(1)).alias("groups"))
@@ -118,28 +191,20 @@ class EventStream:
                         r2(pct("bounced", "groups")).alias("bounce_rate_pct"))
 
     def hourly_purchases(self) -> DataFrame:
-        per_session = (self.spark.read.parquet(self.path("partial_hourly"))
-                       .groupBy("hour_start", "session_id")
-                       .agg(F.sum("n").alias("n"), F.sum("p").alias("p")))
+        per_session = self._fold(self._monitor("partial_hourly"), "partial_hourly")
         return per_session.groupBy("hour_start").agg(
             F.sum("n").alias("events"), F.sum("p").alias("purchases"),
             F.count("session_id").alias("sessions"))
 
     def crawler_sessions(self, min_events: int = 20) -> DataFrame:
-        per_ip = (self.spark.read.parquet(self.path("partial_crawler"))
-                  .groupBy("session_id", "event_date", "ip_address")
-                  .agg(F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"),
-                       F.max("last_seen").alias("last_seen")))
+        per_ip = self._fold(self._monitor("partial_crawler"), "partial_crawler")
         g = per_ip.groupBy("session_id", "event_date").agg(
             F.sum("n").alias("events"), F.count("ip_address").alias("distinct_ips"),
             F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
         return g.where(F.col("events") > min_events)
 
     def late_arrivals(self) -> DataFrame:
-        g = (self.spark.read.parquet(self.path("partial_arrivals")).groupBy("arrival_date")
-             .agg(F.sum("events").alias("events"), F.sum("late_events").alias("late_events"),
-                  F.max("max_delay_seconds").alias("max_delay_seconds"),
-                  F.sum("redelivered").alias("redelivered")))
+        g = self._fold(self._monitor("partial_arrivals"), "partial_arrivals")
         return g.select("arrival_date", "events", "late_events",
                         r2(pct("late_events", "events")).alias("late_pct"),
                         "max_delay_seconds", "redelivered")

@@ -74,6 +74,33 @@ def test_late_arrivals_count_redeliveries(spark, sf001, duck, stream_base):
     assert_same_rows(job.late_arrivals().collect(), duck.execute(STREAM_LATE_ARRIVALS_SQL).fetchall())
 
 
+def test_compaction_keeps_monitors_whole(spark, sf001, duck):
+    from shopaudit.plans.streams import STREAM_LATE_ARRIVALS_SQL
+    base = tempfile.mkdtemp(prefix="compact-base-")
+    parts = _split_feed(sf001, "web_events", "ingested_at", 4, base)
+    root = tempfile.mkdtemp(prefix="compact-stream-")
+    _release(parts[:2], base, "web_events")
+    first = EventStream(spark, base, root, files_per_batch=1)
+    first.run()
+    before = {"hourly": first.hourly_purchases().collect(),
+              "crawler": first.crawler_sessions(5).collect()}
+    assert first.compact() == first.last_batch
+    assert_same_rows(first.hourly_purchases().collect(), before["hourly"])
+    assert_same_rows(first.crawler_sessions(5).collect(), before["crawler"])
+    assert first.compact() == first.last_batch  # already folded: nothing new is written
+
+    _release(parts[2:], base, "web_events")
+    job = EventStream(spark, base, root, files_per_batch=1)
+    job.run()  # later batches land as partials after the snapshot
+    assert_same_rows(job.monthly_funnel().collect(), site.monthly_web_funnel(spark, sf001).collect())
+    assert_same_rows(job.late_arrivals().collect(), duck.execute(STREAM_LATE_ARRIVALS_SQL).fetchall())
+    job.compact()  # a second snapshot folds the first one with the later partials
+    log = spark.read.parquet(os.path.join(root, "compaction_log"))
+    assert log.where("monitor = 'partial_funnel'").count() == 2
+    assert_same_rows(job.monthly_funnel().collect(), site.monthly_web_funnel(spark, sf001).collect())
+    assert_same_rows(job.late_arrivals().collect(), duck.execute(STREAM_LATE_ARRIVALS_SQL).fetchall())
+
+
 def test_order_feed_stream_matches_snapshot_merge(spark, sf001, stream_base):
     parts = _split_feed(sf001, "order_updates", "ingested_at", 5, stream_base)
     root = tempfile.mkdtemp(prefix="order-stream-")
