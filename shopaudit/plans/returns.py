@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopaudit.functions import measures as M
-from shopaudit.functions.expressions import band, elapsed_days, r2
+from shopaudit.functions.expressions import band, elapsed_days, pct, r2
 from shopaudit.operators.ranking import sort_small, top_k_per_group
 from shopaudit.operators.sales import settled_items
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
@@ -478,6 +478,53 @@ FROM settled GROUP BY 1
 """
 
 
+def delay_band(days: str = "days"):
+    """Whole days from order creation to delivery, in the bands the returns review uses."""
+    d = F.col(days)
+    return (F.when(d.isNull(), "unknown").when(d < 0, "negative").when(d <= 2, "0-2 days")
+            .when(d <= 5, "3-5 days").when(d <= 9, "6-9 days").otherwise("10+ days"))
+
+
+def return_reason_mix(spark: SparkSession, base_dir: str,
+                      scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
+    """Where each month's returns come from: delivery delay band by price kind.
+
+    One row per (delivery month, delay band, price kind) holding settled items, with the
+    cell's return rate and its share of the month's returned items (NULL in a month
+    without returns).  The aggregated frame is bounded by months x bands x kinds, so the
+    month total is a window over it, not a second pass over the items.
+    """
+    base = settled_items(Shop.load(spark, base_dir), scope)
+    cells = (base.withColumn("days", elapsed_days("order_created_at", "delivered_at"))
+             .groupBy(F.year("delivered_at").alias("year"), F.month("delivered_at").alias("month"),
+                      delay_band().alias("delay_band"), price_kind().alias("price_kind"))
+             .agg(M.items(), M.returned()))
+    month_returns = F.sum("returned").over(Window.partitionBy("year", "month"))
+    return cells.select("year", "month", "delay_band", "price_kind", "items", "returned",
+                        r2(M.return_rate_pct()).alias("return_rate_pct"),
+                        r2(pct(F.col("returned"), month_returns)).alias("share_of_month_returns_pct"))
+
+
+RETURN_REASON_MIX_SQL = f"""
+WITH {S.SETTLED},
+c AS (
+  SELECT year(delivered_at) AS year, month(delivered_at) AS month,
+    CASE WHEN d IS NULL THEN 'unknown' WHEN d < 0 THEN 'negative' WHEN d <= 2 THEN '0-2 days'
+         WHEN d <= 5 THEN '3-5 days' WHEN d <= 9 THEN '6-9 days' ELSE '10+ days' END AS delay_band,
+    CASE WHEN price IS NULL OR retail_price IS NULL THEN 'unknown' WHEN price = 0 THEN 'free'
+         WHEN price < retail_price THEN 'discounted' WHEN price = retail_price THEN 'full'
+         ELSE 'above_list' END AS price_kind,
+    count(*) AS items, count(*) FILTER (WHERE is_returned) AS returned
+  FROM (SELECT *, date_sub('day', order_created_at, delivered_at) AS d FROM settled)
+  GROUP BY 1, 2, 3, 4
+)
+SELECT year, month, delay_band, price_kind, items, returned,
+  {S.r(S.pct('returned', 'items'))} AS return_rate_pct,
+  {S.r(S.pct('returned', 'sum(returned) OVER (PARTITION BY year, month)'))} AS share_of_month_returns_pct
+FROM c
+"""
+
+
 def brand_profitability(spark: SparkSession, base_dir: str,
                         scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
     """Revenue, margins and return rate per brand within the category."""
