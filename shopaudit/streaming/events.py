@@ -162,13 +162,16 @@ class EventStream:
             snapshot = self._snapshot(name)
             if snapshot is not None and snapshot[0] >= upto:
                 continue
+            partial = read_table_or_none(self.spark, self.path(name))
+            if partial is None:
+                continue
             keys, folds = MONITORS[name]
             cols = [*keys, *folds]
-            rows = self.spark.read.parquet(self.path(name)).where(F.col("batch_id") <= upto)
+            rows = partial.where(F.col("batch_id") <= upto)
             if snapshot is not None:
                 rows = (self.spark.read.parquet(snapshot[1]).select(*cols)
                         .unionByName(rows.where(F.col("batch_id") > snapshot[0]).select(*cols)))
-            folder = self.path(os.path.join("compacted", name, f"upto={upto}-{uuid.uuid4().hex}"))
+            folder = self.path(os.path.join("compacted", name, f"upto-{upto}-{uuid.uuid4().hex}"))
             self._fold(rows.select(*cols), name).write.parquet(folder)
             entries.append((name, upto, folder))
         if entries:
