@@ -57,6 +57,16 @@ def test_window_and_category_filters_are_pushed(spark, sf001):
     assert "EqualTo(category,Fashion Hoodies & Sweatshirts)" in text
 
 
+def test_reason_mix_pushes_scope_and_prunes(spark, sf001):
+    from shopaudit.plans.returns import return_reason_mix
+    text = plan_text(return_reason_mix(spark, sf001))
+    assert "PushedFilters: [In(status, [Complete,Returned])" in text
+    assert "GreaterThanOrEqual(delivered_at,2025-01-01T00:00)" in text
+    assert "EqualTo(category,Fashion Hoodies & Sweatshirts)" in text
+    assert "ReadSchema: struct<id:bigint,category:string,retail_price:decimal(18,2)>" in text
+    assert "ReadSchema: struct<order_id:bigint,created_at:timestamp_ntz,delivered_at:timestamp_ntz>" in text
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     from shopaudit.plans.returns import returns_impact_monthly
     text = plan_text(returns_impact_monthly(spark, sf001))
