@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,19 +41,25 @@ def build_session(master: str | None = None, app_name: str = "shopaudit",
     return builder.getOrCreate()
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session names no folder that all of its machines share."""
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, streaming state and materialised tables.
 
-    On a cluster this is the folder named in ``spark.checkpoint.dir``.  Only when the
-    session leaves it unset (a local run or a test) is a fresh private folder created and
-    recorded in the session, so later calls in the same session agree.
+    This is the folder named in ``spark.checkpoint.dir``.  A session on one machine may leave
+    it unset and gets a fresh private folder, recorded so that later calls agree.  A cluster
+    session must name one: each machine would otherwise write to its own disk.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
     if not root:
+        if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+            raise NoSharedFolder(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="shopaudit-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, root)
         spark.conf.set(CHECKPOINT_CONF, root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
