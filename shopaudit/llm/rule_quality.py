@@ -18,33 +18,45 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopaudit.llm.staging import staged
 
 SAMPLE = 20_000
-TREES, DEPTH = 24, 3
+TREES, DEPTH = 16, 3
 LASSO = 0.001
 THRESHOLD = 0.7
-_SIGNS = "!#$%&*+<=>@^_`{|}~\\/"
+_SIGNS = r"[!#$%&*+<=>@^_`{|}~\\/]+"
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """What the rules may ask about a text; all are 0 for an empty one."""
-    text = F.coalesce(text, F.lit(""))
+def with_statistics(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with a struct ``__stats``; the text is split into words once for all of them."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    stats = statistics(F.col("__text"), F.col("__words"))
+    return (docs.withColumns({"__text": text, "__words": F.split(text, " ")})
+            .withColumn("__stats", F.struct(*(c.alias(n) for n, c in stats.items())))
+            .drop("__text", "__words"))
+
+
+def statistics(text: Column, words: Column) -> dict[str, Column]:
+    """What the rules may ask about a text."""
     size = F.greatest(F.length(text), F.lit(1)).cast("double")
-    words = F.split(text, " ")
     count = F.size(words).cast("double")
+
+    def share(rest: Column) -> Column:
+        return 1.0 - (F.length(rest) + F.when(F.length(text) == 0, 1).otherwise(0)) / size
+
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: a == b)
     return {
         "words": F.when(F.length(text) > 0, count).otherwise(0.0),
         "word_length": F.length(text) / count,
-        "signs": (F.length(text) - F.length(F.translate(text, _SIGNS, ""))) / size,
-        "bars": (F.length(text) - F.length(F.translate(text, "|", ""))) / size,
-        "digits": (F.length(text) - F.length(F.translate(text, "0123456789", ""))) / size,
-        "stops": (F.length(text) - F.length(F.translate(text, ".,", ""))) / size,
-        "capitals": 1.0 - F.length(F.regexp_replace(text, r"\p{Lu}+", "")) / size,
+        "signs": share(F.regexp_replace(text, _SIGNS, "")),
+        "bars": share(F.replace(text, F.lit("|"), F.lit(""))),
+        "digits": share(F.regexp_replace(text, "[0-9]+", "")),
+        "stops": share(F.regexp_replace(text, "[.,]+", "")),
+        "capitals": share(F.regexp_replace(text, r"\p{Lu}+", "")),
         "distinct": F.size(F.array_distinct(words)) / count,
         "repeated": F.size(F.filter(pairs, lambda same: same)) / count,
     }
@@ -95,11 +107,12 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
               .select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    names = list(statistics(F.col("text")))
+    names = list(statistics(F.col("text"), F.array()))
     # The sample has a fixed size, so it can be sent to wherever the texts are.
-    rows = staged(texts.join(F.broadcast(chosen), "doc_id")
-                  .select("doc_id", "label", *(c.alias(n) for n, c in statistics(F.col("text")).items()))
-                  .repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id", "label", *names), "labelled-texts")
+    rows = staged(with_statistics(texts.join(F.broadcast(chosen), "doc_id"), "text")
+                  .select("doc_id", "label", "__stats.*"), "labelled-texts")
+    # A fixed order makes the same table give the same rules.
+    rows = staged(rows.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id", "label", *names), "labelled-order")
     count, mean = rows.agg(F.count(F.lit(1)), F.avg("label")).first()
     if not count or mean in (0.0, 1.0):
         return RuleModel((), (), {0.0: -20.0, 1.0: 20.0}.get(mean, 0.0))
@@ -109,11 +122,11 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     rules = sorted(set().union(*(_paths(t._call_java("rootNode"), names, {}) for t in forest.trees)))
     if not rules:
         return RuleModel((), (), 0.0)
-    held = rows.select("label", F.struct(*names).alias("stats")).select(
-        "label", *(rule_column(r, "stats").cast("double").alias(f"r{i}") for i, r in enumerate(rules)))
-    matrix = VectorAssembler(inputCols=held.columns[1:], outputCol="features").transform(held)
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, maxIter=60,
-                               standardization=False).fit(matrix.select("features", "label").cache())
+    holds = F.array(*(rule_column(r, "stats").cast("double") for r in rules))
+    matrix = staged(rows.select("label", F.struct(*names).alias("stats")).select("label", holds.alias("rules")),
+                    "rule-matrix").select("label", array_to_vector("rules").alias("features"))
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, maxIter=30, tol=1e-3,
+                               standardization=False).fit(matrix.coalesce(4))
     used = [(r, float(w)) for r, w in zip(rules, lasso.coefficients) if w]
     return RuleModel(tuple(r for r, _ in used), tuple(w for _, w in used), float(lasso.intercept))
 
@@ -121,6 +134,5 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
 def score_quality(docs: DataFrame, model: RuleModel, text_col: str = "text",
                   score_col: str = "score") -> DataFrame:
     """``docs`` with the score in a new column; null and empty texts are scored alike."""
-    stats = F.struct(*(c.alias(n) for n, c in statistics(F.col(text_col)).items()))
-    return (docs.withColumn("__stats", stats)
+    return (with_statistics(docs, text_col)
             .withColumn(score_col, model.score("__stats")).drop("__stats"))
