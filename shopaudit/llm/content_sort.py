@@ -13,7 +13,7 @@ Everything is a DataFrame expression; no text passes through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopaudit.llm.staging import id_and_text, staged
@@ -57,7 +57,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     keep: str = "largest") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
+    """``docs`` with one row for each text, all columns kept.
+
+    A row is known by its id and its text's digest together, so documents that share an id
+    but not a text don't drop each other, and a row that is repeated as a whole stays once.
+    """
+    def row(doc_id: Column, digest: Column) -> Column:
+        return F.concat_ws(" ", doc_id.cast("string"), digest)
+
     dropped = (duplicate_groups(docs, id_col, text_col, keep).where(~F.col("kept"))
-               .select(F.col("doc_id").alias(id_col)))
-    return docs.join(dropped, id_col, "left_anti")
+               .select(row(F.col("doc_id"), F.col("text_sha256")).alias("__row")))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return (docs.withColumn("__row", row(F.col(id_col), F.sha2(text, 256))).dropDuplicates(["__row"])
+            .join(dropped, "__row", "left_anti").drop("__row").select(docs.columns))
