@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopaudit.sources.schemas import SCHEMAS
@@ -55,18 +55,27 @@ def run_batches(stream: DataFrame, handler, checkpoint: str, until_caught_up: bo
 def write_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace exactly the partitions present in ``df``; others are left alone.
 
-    Rows are clustered by the partition columns first, so each partition is written by one
-    task as one file rather than by every task as many small files.
+    Rows are gathered by partition, so an ordinary partition becomes one file.  The
+    rebalancing splits a partition that is too large for one task, such as a whole batch.
     """
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or ``None`` before its first write."""
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that the stream keeps; no rows before its first write or while it is empty."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err.getCondition() or err):
-            return None
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
         raise
+
+
+def values_in(df: DataFrame, value: Column) -> list:
+    """The distinct values of a partition key in a batch: days or buckets, so a short list.
+
+    Stored tables are filtered by them as literals, which prunes the partitions that a batch
+    reads; Spark doesn't derive that from an anti join.
+    """
+    return [r[0] for r in df.select(value.alias("value")).distinct().collect()]

@@ -4,15 +4,16 @@ One stream reads the raw events in arrival order.  Each micro-batch:
 
 1. collapses copies inside the batch to their first arrival (earliest ``ingested_at``);
 2. drops ids already stored by earlier batches - an anti join on ``(event_date, id)``
-   against the clean table, partitioned by event date, so dynamic partition pruning reads
-   only the days present in the batch.  This relies on the feed's rule that a re-delivered
-   copy repeats the event, ``created_at`` included, and only its arrival time differs;
+   against the days of the clean table that the batch names.  This relies on the feed's rule
+   that a re-delivered copy repeats the event, ``created_at`` included, and only its arrival
+   time differs;
 3. appends the new first arrivals to the clean table under ``batch_id=N``;
-4. writes each monitor's partial aggregate of those rows under ``batch_id=N``.
+4. writes each monitor's partial aggregate of those rows under ``batch_id=N``;
+5. rewrites the monthly funnel and the hourly purchases of the months that it touched.
 
 A replayed batch rewrites exactly its own partitions, so restarts never count twice, and
-no event is dropped for lateness.  Monitor results are the partials summed at read time;
-the partials are additive or carry the keys their distinct counts need.
+no event is dropped for lateness.  The partials are additive or carry the keys their
+distinct counts need; the crawler and arrival monitors sum them when read.
 
 Partials accumulate one partition per batch.  ``compact`` folds every monitor's partials
 up to a finished batch into one snapshot per monitor, written to a new folder and then
@@ -27,26 +28,41 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from shopaudit.functions.expressions import elapsed_seconds, in_window, pct, r2
 from shopaudit.operators.web import PURCHASE, first_arrivals, visits
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
 from shopaudit.sources.schemas import WEB_EVENTS
-from shopaudit.streaming.common import read_feed, read_table_or_none, run_batches, write_partitions
+from shopaudit.streaming.common import read_feed, read_stored, run_batches, values_in, write_partitions
 
 EVENT_COLUMNS = WEB_EVENTS.fieldNames()
 LATE_AFTER_SECONDS = 3600
 
+CLEAN_EVENTS = StructType([*WEB_EVENTS.fields, StructField("event_date", DateType()),
+                           StructField("batch_id", IntegerType())])
+
 # How each monitor's partial rows fold together: grouping keys, then value columns with
 # the aggregate that combines them.  Folding is associative, so snapshots fold again.
 MONITORS = {
     "partial_funnel": (["year", "month", "session_id"], {"n": F.sum, "p": F.sum}),
-    "partial_hourly": (["hour_start", "session_id"], {"n": F.sum, "p": F.sum}),
+    "partial_hourly": (["year", "month", "hour_start", "session_id"], {"n": F.sum, "p": F.sum}),
     "partial_crawler": (["session_id", "event_date", "ip_address"],
                         {"n": F.sum, "first_seen": F.min, "last_seen": F.max}),
     "partial_arrivals": (["arrival_date"], {"events": F.sum, "late_events": F.sum,
                                             "max_delay_seconds": F.max, "redelivered": F.sum}),
 }
+STORED = {
+    "partial_funnel": "session_id string, n long, p long, year int, month int, batch_id int",
+    "partial_hourly": "hour_start timestamp_ntz, session_id string, n long, p long, year int, month int, batch_id int",
+    "partial_crawler": ("session_id string, event_date date, ip_address string, n long, "
+                        "first_seen timestamp_ntz, last_seen timestamp_ntz, batch_id int"),
+    "partial_arrivals": ("arrival_date date, events long, late_events long, max_delay_seconds long, "
+                         "redelivered long, batch_id int"),
+    "monthly_funnel": "sessions long, purchases long, bounced long, groups long, year int, month int",
+    "hourly_purchases": "hour_start timestamp_ntz, events long, purchases long, sessions long, year int, month int",
+    "compaction_log": "monitor string, upto long, path string",
+}
 
 
 class EventStream:
@@ -70,17 +86,18 @@ class EventStream:
         self.last_batch = batch_id
         firsts = (first_arrivals(batch, *EVENT_COLUMNS)
                   .withColumn("event_date", F.to_date("created_at")))
-        stored = read_table_or_none(self.spark, self.path("clean_events"))
-        if stored is not None:
-            seen = stored.where(F.col("batch_id") < batch_id).select("event_date", "id")
-            firsts = firsts.join(seen, ["event_date", "id"], "left_anti")
-        new = firsts.select(*EVENT_COLUMNS, "event_date", F.lit(batch_id).alias("batch_id"))
+        days = values_in(batch, F.to_date("created_at"))
+        seen = (read_stored(self.spark, self.path("clean_events"), CLEAN_EVENTS)
+                .where(F.col("event_date").isin(days) & (F.col("batch_id") < batch_id))
+                .select("event_date", "id"))
+        new = firsts.join(seen, ["event_date", "id"], "left_anti").select(*EVENT_COLUMNS, "event_date", F.lit(batch_id).alias("batch_id"))
         # The batch's new rows feed five writes; keep them for the batch (a lost block is
         # recomputed from the replayable batch input).
         new.persist()
         try:
             write_partitions(new, self.path("clean_events"), "event_date", "batch_id")
             self._write_monitors(new, batch, batch_id)
+            self._refresh(values_in(new, F.year("created_at") * 12 + F.month("created_at")))
         finally:
             new.unpersist()
 
@@ -89,14 +106,14 @@ class EventStream:
         purchase = F.count_if(F.col("event_type") == PURCHASE).alias("p")
         n = F.count(F.lit(1)).alias("n")
 
+        month = (F.year("created_at").alias("year"), F.month("created_at").alias("month"))
         funnel = (new.where(in_window("created_at", self.scope.start, self.scope.end))
-                  .groupBy(F.year("created_at").alias("year"), F.month("created_at").alias("month"),
-                           "session_id").agg(n, purchase))
-        write_partitions(funnel.select("*", tag), self.path("partial_funnel"), "batch_id")
+                  .groupBy(*month, "session_id").agg(n, purchase))
+        write_partitions(funnel.select("*", tag), self.path("partial_funnel"), "year", "month", "batch_id")
 
-        hourly = (new.groupBy(F.date_trunc("hour", "created_at").alias("hour_start"), "session_id")
-                  .agg(n, purchase))
-        write_partitions(hourly.select("*", tag), self.path("partial_hourly"), "batch_id")
+        hour = F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour_start")
+        hourly = new.groupBy(*month, hour, "session_id").agg(n, purchase)
+        write_partitions(hourly.select("*", tag), self.path("partial_hourly"), "year", "month", "batch_id")
 
         crawler = (new.where(F.col("session_id").isNotNull())
                    .groupBy("session_id", "event_date", "ip_address")
@@ -120,6 +137,24 @@ class EventStream:
             F.sum("copy").alias("redelivered"))
         write_partitions(late.select("*", tag), self.path("partial_arrivals"), "batch_id")
 
+    def _refresh(self, months: list[int]) -> None:
+        """Rewrite the rows of the given months (12 x year + month) in the kept tables."""
+        touched = (F.col("year") * 12 + F.col("month")).isin(months)
+
+        def sessions(name: str) -> DataFrame:
+            return self._fold(self._monitor(name).where(touched), name)
+
+        funnel = sessions("partial_funnel").groupBy("year", "month").agg(
+            F.count("session_id").alias("sessions"), F.sum("p").alias("purchases"),
+            F.count_if(F.col("n") == 1).alias("bounced"), F.count(F.lit(1)).alias("groups"))
+        write_partitions(funnel, self.path("monthly_funnel"), "year", "month")
+        hourly = sessions("partial_hourly").groupBy("year", "month", "hour_start").agg(
+            F.sum("n").alias("events"), F.sum("p").alias("purchases"), F.count("session_id").alias("sessions"))
+        write_partitions(hourly, self.path("hourly_purchases"), "year", "month")
+
+    def _stored(self, name: str) -> DataFrame:
+        return read_stored(self.spark, self.path(name), STORED[name])
+
     # Compaction of the monitor partials.
 
     def _fold(self, rows: DataFrame, name: str) -> DataFrame:
@@ -128,10 +163,7 @@ class EventStream:
 
     def _snapshot(self, name: str) -> tuple[int, str] | None:
         """The latest recorded snapshot of a monitor: (last batch folded, folder)."""
-        log = read_table_or_none(self.spark, self.path("compaction_log"))
-        if log is None:
-            return None
-        row = (log.where(F.col("monitor") == name)
+        row = (self._stored("compaction_log").where(F.col("monitor") == name)
                .agg(F.max_by(F.struct("upto", "path"), "upto").alias("s")).first())
         return None if row is None or row.s is None else (row.s.upto, row.s.path)
 
@@ -139,7 +171,7 @@ class EventStream:
         """A monitor's rows: its latest snapshot and the partials of later batches."""
         keys, folds = MONITORS[name]
         cols = [*keys, *folds]
-        partial = self.spark.read.parquet(self.path(name))
+        partial = self._stored(name)
         snapshot = self._snapshot(name)
         if snapshot is None:
             return partial.select(*cols)
@@ -162,9 +194,7 @@ class EventStream:
             snapshot = self._snapshot(name)
             if snapshot is not None and snapshot[0] >= upto:
                 continue
-            partial = read_table_or_none(self.spark, self.path(name))
-            if partial is None:
-                continue
+            partial = self._stored(name)
             keys, folds = MONITORS[name]
             cols = [*keys, *folds]
             rows = partial.where(F.col("batch_id") <= upto)
@@ -182,22 +212,16 @@ class EventStream:
     # Final views, read from the tables the stream maintains.
 
     def clean_events(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("clean_events")).select(*EVENT_COLUMNS)
+        return read_stored(self.spark, self.path("clean_events"), CLEAN_EVENTS).select(*EVENT_COLUMNS)
 
     def monthly_funnel(self) -> DataFrame:
-        per_session = self._fold(self._monitor("partial_funnel"), "partial_funnel")
-        m = per_session.groupBy("year", "month").agg(
-            F.count("session_id").alias("sessions"), F.sum("p").alias("purchases"),
-            F.count_if(F.col("n") == 1).alias("bounced"), F.count(F.lit(1)).alias("groups"))
-        return m.select("year", "month", "sessions", "purchases",
-                        r2(pct("purchases", "sessions")).alias("conversion_rate_pct"),
-                        r2(pct("bounced", "groups")).alias("bounce_rate_pct"))
+        return self._stored("monthly_funnel").select(
+            "year", "month", "sessions", "purchases",
+            r2(pct("purchases", "sessions")).alias("conversion_rate_pct"),
+            r2(pct("bounced", "groups")).alias("bounce_rate_pct"))
 
     def hourly_purchases(self) -> DataFrame:
-        per_session = self._fold(self._monitor("partial_hourly"), "partial_hourly")
-        return per_session.groupBy("hour_start").agg(
-            F.sum("n").alias("events"), F.sum("p").alias("purchases"),
-            F.count("session_id").alias("sessions"))
+        return self._stored("hourly_purchases").select("hour_start", "events", "purchases", "sessions")
 
     def crawler_sessions(self, min_events: int = 20) -> DataFrame:
         per_ip = self._fold(self._monitor("partial_crawler"), "partial_crawler")
@@ -215,6 +239,5 @@ class EventStream:
     def session_visits(self, gap_minutes: int = 30) -> DataFrame:
         """Visits as if all events were known: derived from the clean table, which holds
         every event, late ones included, so no open visit is lost across a restart."""
-        events = self.spark.read.parquet(self.path("clean_events")).select(
-            "session_id", "created_at", "event_type")
+        events = self.clean_events().select("session_id", "created_at", "event_type")
         return visits(events, gap_minutes)

@@ -6,10 +6,12 @@ followed by a resume with more files must neither lose nor double-count anything
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -111,3 +113,58 @@ def test_order_feed_stream_matches_snapshot_merge(spark, sf001, stream_base):
     job.run()
     expected = quality.orders_snapshot_merge(spark, sf001)
     assert_same_rows(job.current_orders().collect(), expected.collect())
+
+
+def test_order_feed_takes_unknown_orders_first_and_counts_late_copies_once(spark, sf001):
+    """Made-up updates: a first batch of unknown orders only, then copies of earlier updates."""
+    base, t = tempfile.mkdtemp(prefix="feed-base-"), dt.datetime
+    shutil.copy(os.path.join(sf001, "shop_orders.parquet"), os.path.join(base, "shop_orders.parquet"))
+    known = pq.read_table(os.path.join(base, "shop_orders.parquet"), columns=["order_id"])["order_id"][0].as_py()
+    schema = pq.read_schema(os.path.join(sf001, "order_updates.parquet"))
+
+    def update(update_id, order_id, status, changed, arrived):
+        row = {"update_id": update_id, "order_id": order_id, "status": status,
+               "changed_at": t(2026, 3, changed), "ingested_at": t(2026, 3, arrived)}
+        return {name: row.get(name) for name in schema.names}
+
+    batches = [[update(1, -5, "Shipped", 1, 2), update(2, -6, "Complete", 1, 2)],
+               [update(1, -5, "Shipped", 1, 5), update(3, known, "Returned", 4, 5)],
+               [update(3, known, "Returned", 4, 9), update(2, -6, "Complete", 1, 9), update(4, known, "Shipped", 2, 9)]]
+    os.makedirs(os.path.join(base, "order_updates.parquet"))
+    root = tempfile.mkdtemp(prefix="feed-stream-")
+    for i, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(base, "order_updates.parquet", f"part-{i}.parquet"))
+        job = OrderFeedStream(spark, base, root, files_per_batch=1)
+        job.run()
+        if i == 0:
+            assert job.current_orders().where("last_changed_at IS NOT NULL").isEmpty()
+    assert sorted(r.update_id for r in job.unmatched_updates().collect()) == [1, 2]
+    changed = job.current_orders().where("last_changed_at IS NOT NULL").collect()
+    assert [(r.order_id, r.status) for r in changed] == [(known, "Returned")]
+    counts = {(r.change_date.day, r.status): (r.updates, r.orders) for r in job.daily_status_changes().collect()}
+    assert counts == {(1, "Shipped"): (1, 1), (1, "Complete"): (1, 1), (4, "Returned"): (1, 1), (2, "Shipped"): (1, 1)}
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark):
+    from shopaudit.streaming.common import write_partitions
+    path = os.path.join(tempfile.mkdtemp(prefix="large-"), "table")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        rows = spark.range(0, 400_000, 1, 8).selectExpr("id", "xxhash64(id) AS x", "7 AS batch_id")
+        write_partitions(rows, path, "batch_id")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(spark.read.parquet(path).inputFiles()) > 4
+
+
+def test_item_stream_resumes_and_keeps_each_item_once(spark, sf001, duck):
+    from shopaudit.streaming.orders import ItemStream
+    base, root = tempfile.mkdtemp(prefix="item-base-"), tempfile.mkdtemp(prefix="item-stream-")
+    parts = _split_feed(sf001, "order_items", "created_at", 3, base)
+    _release(parts[:1], base, "order_items")
+    ItemStream(spark, base, root, files_per_batch=1).run()
+    _release(parts[1:] + parts[:1], base, "order_items")
+    job = ItemStream(spark, base, root, files_per_batch=1)
+    job.run()
+    n, = duck.execute("SELECT count(DISTINCT id) FROM order_items").fetchone()
+    assert job.clean_items().count() == job.clean_items().select("id").distinct().count() == n
