@@ -16,14 +16,12 @@ def col(c: Column | str) -> Column:
 
 
 def round_half_away(x: Column | str, digits: int = 2) -> Column:
-    """Round to ``digits`` places, halves away from zero, on doubles.
+    """Round to ``digits`` places, halves away from zero, and return a double.
 
-    Written as ``sign(x) * floor(|x| * 10^d + 0.5) / 10^d`` so that the result does not
-    depend on the engine's own tie rule; adding ``0.0`` turns ``-0.0`` into ``0.0``.
+    Decimals are rounded exactly.  A double is rounded by its shortest decimal form, so
+    38.785 gives 38.79 although its binary value lies just below the half.
     """
-    x = col(x).cast("double")
-    scale = float(10 ** digits)
-    return F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale + F.lit(0.0)
+    return F.round(col(x), digits).cast("double")
 
 
 r2 = round_half_away

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopaudit.session import storage_root
+
 
 def co_purchase(baskets: DataFrame, min_support: int = 3, slice_size: int = 1000) -> DataFrame:
     """Pairs ``a < b`` with support, each product's order count, and lift.
@@ -28,10 +30,13 @@ def co_purchase(baskets: DataFrame, min_support: int = 3, slice_size: int = 1000
     ``support x orders / (orders_a x orders_b)``, unrounded.  ``slice_size`` bounds how
     many of one order's frequent products enter a single join cell.
     """
-    baskets = baskets.select("order_id", "product_id").distinct()
+    storage_root(baskets.sparkSession)
+    # Written once: every step below starts from it, and joins see plain scans, so adaptive
+    # execution can split the rows of a best seller.
+    baskets = baskets.select("order_id", "product_id").distinct().checkpoint()
     orders = baskets.select("order_id").distinct()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    frequent = per_product.where(F.col("n") >= min_support)
+    frequent = per_product.where(F.col("n") >= min_support).checkpoint()
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
 
     # Orders needing more than one slice; an ordinary order finds no row here.

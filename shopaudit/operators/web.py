@@ -9,7 +9,7 @@ per-session counts use partial aggregation, so each task sends at most one row p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopaudit.functions.expressions import in_window, pct
@@ -36,13 +36,13 @@ def first_arrivals(events: DataFrame, *columns: str) -> DataFrame:
 def unique_events(shop: Shop, *columns: str, scope: AuditScope | None = None) -> DataFrame:
     """Each event once (its first arrival) with ``columns``, in the scope's window if given.
 
-    The window applies to the first arrival's event time, so it is filtered after the
-    deduplication: a later copy must not bring an event into or out of the window.
+    A re-delivered copy repeats the event's time, so the window is applied first: it reaches
+    the scan, and only events of the window are shuffled.
     """
-    events = first_arrivals(shop.raw_events, *columns)
+    events = shop.raw_events
     if scope is not None:
         events = events.where(in_window("created_at", scope.start, scope.end))
-    return events
+    return first_arrivals(events, *columns)
 
 
 def monthly_funnel_sums(events: DataFrame) -> DataFrame:
@@ -72,33 +72,41 @@ def monthly_funnel(shop: Shop, scope: AuditScope) -> DataFrame:
         "bounce_rate_pct": pct("bounced", "groups")})
 
 
-def session_steps(events: DataFrame) -> DataFrame:
+def session_steps(events: DataFrame, chunk: str = "hour") -> DataFrame:
     """Per session: its first event time and whether it went product, then cart, then purchase.
 
     Events are ordered by ``created_at``, then ``sequence_number`` (then id, to make the
-    order total).  A session reaches the cart step when some cart event follows its first
-    product event; it reaches purchase when some purchase follows the first such cart
-    event, which is the same as its last purchase following that cart.  Two aggregations
-    and one join on session id, with no per-session sort.
+    order total).  A session reaches the cart step when some cart event follows a product
+    event, and the purchase step when some purchase follows such a cart event.
+
+    Steps are first found within (session, ``chunk``) slices and then chained over a
+    session's slices, so a crawler session with a large share of all events never meets in
+    one task: only its slices do.  ``session_id`` is never NULL.
     """
-    key = F.struct("created_at", "sequence_number", "id")
-    etype = F.col("event_type")
-    first = events.groupBy("session_id").agg(
-        F.min("created_at").alias("first_at"),
-        F.min(F.when(etype == "product", key)).alias("fp"))
-    later = (events.where(etype.isin("cart", PURCHASE))
-             .select("session_id", etype.alias("t"), key.alias("k")))
-    steps = (later.join(first.where(F.col("fp").isNotNull()).select("session_id", "fp"),
-                        "session_id")
-             .groupBy("session_id").agg(
-                 F.min(F.when((F.col("t") == "cart") & (F.col("k") > F.col("fp")), F.col("k")))
-                 .alias("fc"),
-                 F.max(F.when(F.col("t") == PURCHASE, F.col("k"))).alias("lp")))
-    return (first.join(steps, "session_id", "left")
-            .select("session_id", "first_at",
-                    F.col("fp").isNotNull().alias("with_product"),
-                    F.col("fc").isNotNull().alias("with_cart"),
-                    F.coalesce(F.col("lp") > F.col("fc"), F.lit(False)).alias("with_purchase")))
+    def seen(flag: str, window: Window) -> Column:
+        return F.coalesce(F.bool_or(flag).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+
+    def kind(name: str) -> Column:
+        return F.coalesce(F.col("event_type") == name, F.lit(False))
+
+    in_slice = Window.partitionBy("session_id", "slice").orderBy("created_at", "sequence_number", "id")
+    slices = (events.withColumns({"slice": F.date_trunc(chunk, "created_at"), "product": kind("product"),
+                                  "cart": kind("cart"), "bought": kind(PURCHASE)})
+              .withColumns({"product_cart": F.col("cart") & seen("product", in_slice),
+                            "cart_bought": F.col("bought") & seen("cart", in_slice)})
+              .withColumn("all_steps", F.col("bought") & seen("product_cart", in_slice))
+              .groupBy("session_id", "slice").agg(
+                  F.min("created_at").alias("first_at"),
+                  *(F.bool_or(c).alias(c) for c in ("product", "cart", "bought", "product_cart",
+                                                    "cart_bought", "all_steps"))))
+    in_session = Window.partitionBy("session_id").orderBy("slice")
+    return (slices.withColumn("after_product", seen("product", in_session))
+            .withColumn("with_cart", F.col("product_cart") | F.col("after_product") & F.col("cart"))
+            .withColumn("with_purchase", F.col("all_steps") | F.col("after_product") & F.col("cart_bought")
+                        | seen("with_cart", in_session) & F.col("bought"))
+            .groupBy("session_id").agg(
+                F.min("first_at").alias("first_at"), F.bool_or("product").alias("with_product"),
+                F.bool_or("with_cart").alias("with_cart"), F.bool_or("with_purchase").alias("with_purchase")))
 
 
 def visits(events: DataFrame, gap_minutes: int = 30, chunk: str = "hour") -> DataFrame:

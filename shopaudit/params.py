@@ -19,8 +19,8 @@ STANDARD_STATUSES = ("Processing", "Shipped", "Complete", "Cancelled", "Returned
 class AuditScope:
     """Which sales a report looks at, and the return-cost assumption.
 
-    ``end`` of ``None`` means "today"; call :meth:`pinned` once per run so every report
-    of that run sees the same end date, even across midnight.
+    ``end`` of ``None`` means today.  It is fixed when the scope is made, so every report
+    given the same scope sees the same end date, even across midnight.
     """
 
     category: str | None = HOODIES
@@ -28,11 +28,9 @@ class AuditScope:
     end: dt.date | None = dt.date(2026, 2, 28)
     return_cost_rate: float = 0.15
 
-    def pinned(self) -> "AuditScope":
-        """Return a copy whose open end date is fixed to today's date."""
-        if self.end is not None:
-            return self
-        return replace(self, end=dt.date.today())
+    def __post_init__(self) -> None:
+        if self.end is None:
+            object.__setattr__(self, "end", dt.date.today())
 
     def with_category(self, category: str | None) -> "AuditScope":
         return replace(self, category=category)

@@ -16,9 +16,8 @@ CATEGORY = DEFAULT_SCOPE.category
 
 
 def r(expr: str, digits: int = 2) -> str:
-    """Round half away from zero, the same arithmetic as the Spark expression."""
-    scale = float(10 ** digits)
-    return f"(sign(({expr})::DOUBLE) * floor(abs(({expr})::DOUBLE) * {scale} + 0.5) / {scale} + 0.0)"
+    """Round half away from zero, by the shortest decimal form of the double."""
+    return f"round(({expr})::DOUBLE::VARCHAR::DECIMAL(38, 18), {digits})::DOUBLE"
 
 
 def div(a: str, b: str) -> str:

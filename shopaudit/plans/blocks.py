@@ -9,6 +9,8 @@ their docstring says otherwise.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -305,7 +307,7 @@ def fn_round(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each item's price with 15% return cost, rounded half away from zero to cents."""
     items = _shop(spark, base_dir).raw_items
     return items.select("id", "sale_price",
-                        X.r2(F.col("sale_price").cast("double") * 0.15).alias("return_cost"))
+                        X.r2(F.col("sale_price") * F.lit(Decimal("0.15"))).alias("return_cost"))
 
 
 def fn_safe_divide(spark: SparkSession, base_dir: str) -> DataFrame:

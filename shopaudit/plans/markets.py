@@ -11,6 +11,7 @@ from shopaudit.operators.ranking import longest_runs, sort_small
 from shopaudit.operators.sales import settled_items
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
 from shopaudit.plans import _sql as S
+from shopaudit.session import storage_root
 from shopaudit.sources.tables import Shop
 
 
@@ -34,12 +35,13 @@ def china_delivery_focus(spark: SparkSession, base_dir: str,
 
     The share is within the country's own month.  Month totals (one row per month) are
     aggregated separately and broadcast back, rather than a window holding a whole month
-    of delivery instants in one task.
+    of delivery instants in one task.  The instants are written once and used for both.
     """
+    storage_root(spark)
     base = (settled_items(Shop.load(spark, base_dir), scope, users="inner")
             .where(F.col("country") == country))
     per_instant = (base.groupBy(_period(), "delivered_at")
-                   .agg(M.orders(), M.revenue(), M.items(), M.returned()))
+                   .agg(M.orders(), M.revenue(), M.items(), M.returned()).checkpoint())
     months = per_instant.groupBy("period").agg(F.sum("revenue").alias("month_revenue"))
     return (per_instant.join(F.broadcast(months), "period")
             .select("period", "delivered_at", "orders", r2("revenue").alias("revenue"),
@@ -236,3 +238,44 @@ SELECT c.country, coalesce(best.len, 0)::BIGINT AS longest_streak,
   CASE WHEN best.len > 0 THEN printf('%04d-%02d', 2025 + best.e // 12, best.e % 12 + 1) END AS streak_end
 FROM c LEFT JOIN best ON c.country IS NOT DISTINCT FROM best.country
 """
+
+
+def market_return_stability(spark: SparkSession, base_dir: str, scope: AuditScope = DEFAULT_SCOPE,
+                            threshold: float = 25.0) -> DataFrame:
+    """Each market's best and worst month, mean and trend of the monthly return rate.
+
+    Shows which markets are under control.  Every month with items weighs the same, ties go
+    to the earliest month, and the trend is a least-squares slope in points per calendar
+    month (NULL with fewer than two months).
+    """
+    months = (settled_items(Shop.load(spark, base_dir), scope, users="left")
+              .groupBy("country", _period(), ((F.year("delivered_at") - scope.start.year) * 12
+                                              + F.month("delivered_at")).alias("t"))
+              .agg(M.items(), M.returned()).withColumn("rate", M.return_rate_pct()))
+    found = F.struct("period", "rate")
+    g = months.groupBy("country").agg(
+        F.sum("items").alias("items"), F.count(F.lit(1)).alias("months"),
+        F.min_by(found, F.struct("rate", "t")).alias("best"),
+        F.max_by(found, F.struct(F.col("rate"), -F.col("t"))).alias("worst"),
+        F.avg("rate").alias("mean_rate"), F.count_if(F.col("rate") > threshold).alias("months_above"),
+        F.regr_slope("rate", F.col("t").cast("double")).alias("slope"))
+    return g.select(
+        "country", "items", "months", F.col("best.period").alias("best_period"), r2("best.rate").alias("best_rate_pct"),
+        F.col("worst.period").alias("worst_period"), r2("worst.rate").alias("worst_rate_pct"),
+        r2("mean_rate").alias("mean_rate_pct"), "months_above",
+        F.when(F.col("months") > 1, r2("slope", 4)).alias("slope_pts_per_month"))
+
+
+MARKET_RETURN_STABILITY_SQL = f"""
+WITH {S.SETTLED_USERS},
+m AS (SELECT country, strftime(delivered_at, '%Y-%m') AS period, count(*) AS items,
+        year(delivered_at) * 12 + month(delivered_at) AS t,
+        {S.pct('count(*) FILTER (WHERE is_returned)', 'count(*)')} AS rate
+      FROM settled_u GROUP BY 1, 2, 4)
+SELECT country, sum(items)::BIGINT AS items, count(*) AS months,
+  arg_min(period, (rate, t)) AS best_period, {S.r('min(rate)')} AS best_rate_pct,
+  arg_min(period, (-rate, t)) AS worst_period, {S.r('max(rate)')} AS worst_rate_pct,
+  {S.r('avg(rate)')} AS mean_rate_pct, count(*) FILTER (WHERE rate > 25) AS months_above,
+  CASE WHEN count(*) > 1 THEN {S.r('regr_slope(rate, t::DOUBLE)', 4)} END AS slope_pts_per_month
+FROM m GROUP BY 1
+"""

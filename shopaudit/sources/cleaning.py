@@ -6,7 +6,7 @@ nonstandard spellings are reported, not repaired.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopaudit.functions.expressions import elapsed_seconds
@@ -59,53 +59,57 @@ def clean_events(shop: Shop) -> DataFrame:
                          elapsed_seconds("created_at", "ingested_at").alias("lateness_seconds"))
 
 
-def _quality_row(name: str, df: DataFrame, dangling, odd_status) -> DataFrame:
+def _quality_row(name: str, df: DataFrame, dangling: Column, odd_status: Column) -> DataFrame:
     key = F.col(KEYS[name])
     return df.agg(
         F.lit(name).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(key).alias("distinct_keys"),
-        dangling.alias("dangling_refs"),
         odd_status.alias("odd_status"),
         F.count_if(key.isNull()).alias("null_first"),
     ).select("table_name", "rows", "distinct_keys",
              (F.col("rows") - F.col("distinct_keys")).alias("extra_copies"),
-             "dangling_refs", "odd_status", "null_first")
+             F.coalesce(dangling, F.lit(0)).cast("long").alias("dangling_refs"), "odd_status", "null_first")
 
 
-def _odd_status() -> F.Column:
+def _odd_status() -> Column:
     s = F.col("status")
     return F.count_if(s.isNotNull() & ~s.isin(*STANDARD_STATUSES))
 
 
-def _marker(df: DataFrame, key: str, as_name: str, flag: str) -> DataFrame:
-    return df.select(F.col(key).alias(as_name)).distinct().select(as_name, F.lit(True).alias(flag))
+def _references(df: DataFrame, *refs: str) -> DataFrame:
+    """How often each reference occurs.  Counting before the join leaves a hot reference,
+    such as a best seller or a missing customer, with one row per task."""
+    return df.groupBy(*refs).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _dangling(df: DataFrame, ref: str, known: DataFrame, key: str) -> Column:
+    """Rows of ``df`` whose non-NULL ``ref`` names no row of ``known``."""
+    return (_references(df.where(F.col(ref).isNotNull()), ref)
+            .join(known.select(F.col(key).alias(ref)), ref, "left_anti").agg(F.sum("n")).scalar())
+
+
+def _dangling_items(shop: Shop) -> Column:
+    """Items that name an unknown order or an unknown product, each counted once."""
+    orders = shop.orders.select("order_id").distinct().withColumn("_order", F.lit(True))
+    products = shop.products.select(F.col("id").alias("product_id")).distinct().withColumn("_product", F.lit(True))
+    lost_order = F.col("order_id").isNotNull() & F.col("_order").isNull()
+    lost_product = F.col("product_id").isNotNull() & F.col("_product").isNull()
+    return (_references(shop.raw_items, "order_id", "product_id").join(orders, "order_id", "left")
+            .groupBy("product_id", lost_order.alias("_lost")).agg(F.sum("n").alias("n"))
+            .join(products, "product_id", "left").where(F.col("_lost") | lost_product).agg(F.sum("n")).scalar())
 
 
 def quality_report(shop: Shop) -> DataFrame:
     """Row counts, repeated keys, dangling references and odd status spellings per table."""
-    zero = F.lit(0).cast("long")
-    users = _marker(shop.users, "id", "user_id", "_u")
-    orders = _marker(shop.orders, "order_id", "order_id", "_o")
-    products = _marker(shop.products, "id", "product_id", "_p")
-
-    def dangling(ref: str, flag: str) -> F.Column:
-        return F.col(ref).isNotNull() & F.col(flag).isNull()
-
-    items = (shop.raw_items.select("id", "order_id", "product_id", "status")
-             .join(orders, "order_id", "left").join(products, "product_id", "left"))
-    shop_orders = shop.orders.select("order_id", "user_id", "status").join(users, "user_id", "left")
-    events = shop.raw_events.select("id", "user_id").join(users, "user_id", "left")
-    updates = shop.updates.select("update_id", "order_id", "status").join(orders, "order_id", "left")
+    none = F.lit(0).cast("long")
     rows = [
-        _quality_row("products", shop.products, zero, zero),
-        _quality_row("users", shop.users, zero, zero),
-        _quality_row("shop_orders", shop_orders, F.count_if(dangling("user_id", "_u")), _odd_status()),
-        _quality_row("order_items", items,
-                     F.count_if(dangling("order_id", "_o") | dangling("product_id", "_p")),
-                     _odd_status()),
-        _quality_row("web_events", events, F.count_if(dangling("user_id", "_u")), zero),
-        _quality_row("order_updates", updates, F.count_if(dangling("order_id", "_o")),
+        _quality_row("products", shop.products, none, none),
+        _quality_row("users", shop.users, none, none),
+        _quality_row("shop_orders", shop.orders, _dangling(shop.orders, "user_id", shop.users, "id"), _odd_status()),
+        _quality_row("order_items", shop.raw_items, _dangling_items(shop), _odd_status()),
+        _quality_row("web_events", shop.raw_events, _dangling(shop.raw_events, "user_id", shop.users, "id"), none),
+        _quality_row("order_updates", shop.updates, _dangling(shop.updates, "order_id", shop.orders, "order_id"),
                      _odd_status()),
     ]
     out = rows[0]

@@ -1,13 +1,14 @@
 """Validated reads of the raw tables, and the ``Shop`` bundle every report starts from.
 
-Each table is read with its declared schema, after the file's own schema (taken from the
-Parquet footer, no data scan) has been checked against it.  A missing column or a column
-of another type fails the run instead of silently turning into NULLs.
+Each table is read with its declared schema, after the schema of every one of its files
+(taken from the Parquet footer, no data scan) has been checked against it.  A missing column
+or a column of another type fails the run instead of silently turning into NULLs.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -40,19 +41,28 @@ def check_schema(found: StructType, declared: StructType, where: str) -> None:
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
-# Paths whose schema has been checked in a session: the footer read costs a small Spark job,
-# so each (application, path) is checked once.
-_CHECKED: set[tuple[str, str]] = set()
+# Files whose schema has been checked, by path, time of change and size: a replaced file is
+# checked again, an unchanged one is not.
+_CHECKED: set[tuple] = set()
+FOOTER_READS = 16
+
+
+def check_files(spark: SparkSession, path: str, declared: StructType) -> None:
+    """Check every file of a table that is new or has changed since its last check."""
+    listed = (spark.read.format("binaryFile").load(path)
+              .select("path", "modificationTime", "length").collect())    # no content is read
+    new = [tuple(f) for f in listed if tuple(f) not in _CHECKED]
+    if new:
+        with ThreadPoolExecutor(FOOTER_READS) as pool:
+            list(pool.map(lambda f: check_schema(spark.read.parquet(f[0]).schema, declared, f[0]), new))
+        _CHECKED.update(new)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema, failing on a mismatch."""
     declared = SCHEMAS[name]
     path = table_path(base_dir, name)
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, declared, path)
-        _CHECKED.add(key)
+    check_files(spark, path, declared)
     return spark.read.schema(declared).parquet(path)
 
 

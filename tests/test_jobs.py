@@ -3,11 +3,13 @@ brute force or held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
 
 import numpy as np
+import pytest
 
 from shopaudit.plans import models, quality, run
 
@@ -24,16 +26,20 @@ def test_kept_plus_quarantined_are_the_distinct_items(spark, duck, sf001):
     assert sum(r.reason == "unknown_order" for r in quarantined) == orphan_orders
 
 
-def test_audit_run_writes_and_resumes(spark, sf001):
-    out = tempfile.mkdtemp(prefix="audit-")
+def test_audit_run_writes_resumes_and_follows_its_parameters(spark, sf001):
+    out, end = tempfile.mkdtemp(prefix="audit-"), dt.date.today()
     first = dict(run.write_audit_reports(spark, sf001, out, end=None))
     assert set(first) == set(run.AUDIT_REPORTS)
-    day = [d for d in os.listdir(out) if d.startswith("end_date=")]
-    assert len(day) == 1
-    stamp = os.path.getmtime(os.path.join(out, day[0], "returns_impact_monthly", "_SUCCESS"))
-    again = dict(run.write_audit_reports(spark, sf001, out, end=None, resume=True))
-    assert again == first
-    assert os.path.getmtime(os.path.join(out, day[0], "returns_impact_monthly", "_SUCCESS")) == stamp
+    before = run.read_audit_report(spark, out, "returns_impact_monthly", end).collect()
+    assert dict(run.write_audit_reports(spark, sf001, out, end=None, resume=True)) == first
+    assert run.audit_log(spark, out).count() == len(first)
+    run.write_audit_reports(spark, sf001, out, category="Jeans", end=None, resume=True)
+    assert run.audit_log(spark, out).count() == 2 * len(first)
+    jeans = run.read_audit_report(spark, out, "monthly_country_scorecard", end)
+    assert {r.category for r in jeans.select("category").distinct().collect()} == {"Jeans"}
+    assert run.read_audit_report(spark, out, "returns_impact_monthly", end).collect() != before
+    with pytest.raises(LookupError):
+        run.read_audit_report(spark, out, "returns_impact_monthly", dt.date(2020, 1, 1))
 
 
 def test_return_risk_beats_the_base_rate_on_held_out_items(spark, sf001):
@@ -81,7 +87,6 @@ def test_forecast_matches_least_squares(spark, duck, sf001):
         by_country.setdefault(c, []).append((t, rate))
     assert set(by_country) == set(got)
     for c, pts in by_country.items():
-        pts = pts[-6:]
         if len(pts) >= 2 and len({t for t, _ in pts}) >= 2:
             slope, icpt = np.polyfit([t for t, _ in pts], [r for _, r in pts], 1)
             expect = min(max(icpt + slope * 14, 0.0), 100.0)
