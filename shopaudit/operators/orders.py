@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopaudit.functions.expressions import calendar_days, elapsed_days, in_window, pct, safe_div
+from shopaudit.functions.expressions import (
+    calendar_days, elapsed_days, elapsed_seconds, in_window, pct, safe_div,
+)
 from shopaudit.params import AuditScope
 from shopaudit.sources.tables import Shop
 
@@ -157,3 +159,24 @@ def apply_updates(orders: DataFrame, winners: DataFrame) -> DataFrame:
         "created_at",
         *[F.when(has_update, F.col(f"u_{c}")).otherwise(F.col(c)).alias(c) for c in ORDER_STATE[1:]],
         "last_changed_at")
+
+
+def status_periods(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """From when to when each order held which status, in periods numbered from 1.
+
+    ``updates`` holds unique updates.  An order starts with its header's status, held since an
+    unknown time.  Of updates at the same instant only the winner of :func:`latest_updates`
+    counts, and neighbouring entries with one status are one period.  An order passes a
+    handful of statuses, so ordering them per order stays small.
+    """
+    entries = (updates.join(orders.select("order_id"), "order_id", "left_semi")
+               .groupBy("order_id", "changed_at")
+               .agg(F.max_by("status", F.struct("ingested_at", "update_id")).alias("status"))
+               .unionByName(orders.select("order_id", "status"), allowMissingColumns=True))
+    timeline = Window.partitionBy("order_id").orderBy(F.col("changed_at").asc_nulls_first())
+    begins = F.col("changed_at").isNull() | ~F.col("status").eqNullSafe(F.lag("status").over(timeline))
+    return (entries.withColumn("begins", begins).where("begins").select(
+        "order_id", F.row_number().over(timeline).alias("period_no"), "status",
+        F.col("changed_at").alias("valid_from"), F.lead("changed_at").over(timeline).alias("valid_to"))
+        .withColumns({"held_seconds": elapsed_seconds("valid_from", "valid_to"),
+                      "is_current": F.col("valid_to").isNull()}))

@@ -142,3 +142,58 @@ def visits(events: DataFrame, gap_minutes: int = 30, chunk: str = "hour") -> Dat
         F.sum("n").alias("events"), F.sum("p").alias("purchases"))
     return v.select("session_id", "visit_start", "visit_end", "events", "purchases",
                     (F.col("events") == 1).alias("bounced"))
+
+
+def last_touches(orders: DataFrame, events: DataFrame, days: int = 30) -> DataFrame:
+    """Each order with its customer's last event before it, at most ``days`` x 24 hours old.
+
+    ``orders`` holds ``user_id`` and ``order_created_at``; ``events`` holds unique events with
+    ``user_id``, ``created_at``, ``sequence_number`` and ``id``.  An event at the order's own
+    instant counts.  Of simultaneous events the larger sequence number, then id, is the later.
+    The event is added as struct ``touch``, NULL if there is none.
+
+    Orders and events are put on one timeline per customer and day, and the days' last events
+    are carried forward by a second, small pass, so no task sorts all of one customer's rows
+    and no order is paired with every event before it.
+    """
+    touch = F.struct("created_at", "sequence_number", "id",
+                     *[c for c in events.columns if c not in ("user_id", "created_at", "sequence_number", "id")])
+    seen = (events.where(F.col("user_id").isNotNull())
+            .select("user_id", F.to_date("created_at").alias("day"), touch.alias("touch")))
+    placed = orders.select("user_id", F.to_date("order_created_at").alias("day"),
+                           F.struct(*orders.columns).alias("placed"))
+    in_day = Window.partitionBy("user_id", "day").orderBy(
+        F.coalesce("placed.order_created_at", "touch.created_at"), F.col("placed").isNotNull(), "touch")
+    timeline = (seen.unionByName(placed, allowMissingColumns=True)
+                .withColumn("same_day", F.last("touch", ignorenulls=True).over(
+                    in_day.rowsBetween(Window.unboundedPreceding, 0)))
+                .where(F.col("placed").isNotNull()))
+    by_day = (seen.groupBy("user_id", "day").agg(F.max("touch").alias("touch"))
+              .unionByName(placed.select("user_id", "day").distinct(), allowMissingColumns=True)
+              .groupBy("user_id", "day").agg(F.max("touch").alias("touch")))
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = by_day.select("user_id", "day", F.last("touch", ignorenulls=True).over(earlier).alias("day_before"))
+    last = F.coalesce("same_day", "day_before")
+    recent = last["created_at"] >= F.col("placed.order_created_at") - F.expr(f"INTERVAL {int(days)} DAYS")
+    return (timeline.join(by_day, ["user_id", "day"], "left")
+            .select("placed.*", F.when(recent, last).alias("touch")))
+
+
+def carts(events: DataFrame, hours: int = 24) -> DataFrame:
+    """The latest cart of each session and customer, and whether it was left without buying.
+
+    ``events`` holds unique events with a session and a customer.  ``abandoned`` is false if a
+    purchase follows from the cart event to ``hours`` later.  ``views`` counts the product pages
+    seen until the cart, and ``product_id`` is the last of them (NULL if its address names none).
+    Only aggregates meet per session, so a session with most of the events stays cheap.
+    """
+    pair, at, kind = ["session_id", "user_id"], F.col("created_at"), F.col("event_type")
+    latest = events.where(kind == "cart").groupBy(*pair).agg(F.max("created_at").alias("cart_at"))
+    viewed = (kind == "product") & (at <= F.col("cart_at"))
+    bought = (kind == PURCHASE) & at.between(F.col("cart_at"), F.col("cart_at") + F.expr(f"INTERVAL {int(hours)} HOURS"))
+    number = F.regexp_extract("last.uri", r"^/product/(\d+)(?:\?|\z)", 1)
+    return (events.join(latest, pair).groupBy(*pair, "cart_at").agg(
+        F.max(F.when(viewed, F.struct("created_at", "sequence_number", "id", "uri"))).alias("last"),
+        F.count_if(viewed).alias("views"), F.count_if(bought).alias("purchases"))
+        .select(*pair, "cart_at", number.try_cast("long").alias("product_id"), "views",
+                (F.col("purchases") == 0).alias("abandoned")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopaudit.functions import measures as M
 from shopaudit.functions.expressions import r2
+from shopaudit.operators.basket import recommend
 from shopaudit.operators.sales import settled_items
 from shopaudit.params import COMPLETE, DEFAULT_SCOPE, RETURNED, AuditScope
 from shopaudit.plans import _sql as S
@@ -78,3 +79,34 @@ SELECT user_id, count(DISTINCT order_id) AS orders, count(*) AS items,
   min(delivered_at) AS first_delivered, max(delivered_at) AS last_delivered
 FROM b GROUP BY 1
 """
+
+
+def retention_email_recommendations(spark: SparkSession, base_dir: str, scope: AuditScope = DEFAULT_SCOPE,
+                                    k: int = 5) -> DataFrame:
+    """Up to ``k`` products to offer by email to each customer who never returned an item.
+
+    They are the products most often bought together with one of the customer's own, which
+    ``because_of`` names; products that the customer has ordered are left out.
+    """
+    shop = Shop.load(spark, base_dir)
+    baskets = shop.raw_items.select("order_id", "product_id").distinct()
+    loyal = no_return_customers(spark, base_dir, scope).select("user_id")
+    owned = (baskets.join(shop.orders.select("order_id", "user_id").join(loyal, "user_id", "left_semi"), "order_id")
+             .select("user_id", "product_id").distinct())
+    return recommend(owned, baskets, shop.products.select(F.col("id").alias("product_id")), k)
+
+
+RETENTION_EMAIL_RECOMMENDATIONS_SQL = f"""
+WITH loyal AS ({NO_RETURN_CUSTOMERS_SQL}),
+bk AS (SELECT DISTINCT order_id, product_id FROM order_items),
+own AS (SELECT DISTINCT o.user_id, bk.product_id FROM bk JOIN shop_orders o USING (order_id)
+        WHERE o.user_id IN (SELECT user_id FROM loyal)),
+pair AS (SELECT x.product_id AS own, y.product_id AS other, count(*) AS n
+         FROM bk x JOIN bk y ON x.order_id = y.order_id AND x.product_id != y.product_id
+         WHERE y.product_id IN (SELECT id FROM products) GROUP BY 1, 2),
+c AS (SELECT user_id, other AS product_id, max(n) AS score, arg_max(pair.own, (n, -pair.own)) AS because_of
+      FROM own JOIN pair ON pair.own = own.product_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS rk
+      FROM c ANTI JOIN own USING (user_id, product_id))
+SELECT user_id, rk::INT AS rank, product_id, score, because_of FROM r WHERE rk <= 5
+"""

@@ -161,3 +161,24 @@ SELECT o.order_id, o.user_id,
   x.changed_at AS last_changed_at
 FROM shop_orders o LEFT JOIN x ON x.order_id = o.order_id
 """
+
+
+def order_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which status each order held from when to when, to find where orders get stuck."""
+    shop = Shop.load(spark, base_dir)
+    return O.status_periods(shop.orders, O.unique_updates(shop.updates))
+
+
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH {S.FIRST_UPDATES},
+u AS (SELECT order_id, changed_at, status FROM up1 WHERE order_id IN (SELECT order_id FROM shop_orders)
+      QUALIFY row_number() OVER (PARTITION BY order_id, changed_at ORDER BY ingested_at DESC, update_id DESC) = 1),
+e AS (SELECT order_id, NULL AS changed_at, status FROM shop_orders UNION ALL SELECT * FROM u),
+c AS (SELECT * FROM e QUALIFY changed_at IS NULL OR status IS DISTINCT FROM
+        lag(status) OVER (PARTITION BY order_id ORDER BY changed_at NULLS FIRST)),
+p AS (SELECT order_id, row_number() OVER w AS period_no, status, changed_at AS valid_from, lead(changed_at) OVER w AS valid_to
+      FROM c WINDOW w AS (PARTITION BY order_id ORDER BY changed_at NULLS FIRST))
+SELECT order_id, period_no::INT AS period_no, status, valid_from, valid_to,
+  date_sub('second', valid_from, valid_to) AS held_seconds, valid_to IS NULL AS is_current
+FROM p
+"""

@@ -16,6 +16,7 @@ from shopaudit.plans.returns import RETURNS_IMPACT_MONTHLY_SQL, returns_impact
 from shopaudit.plans.site import MONTHLY_WEB_FUNNEL_SQL
 from shopaudit.session import scratch_path
 from shopaudit.sources.tables import Shop
+from shopaudit.streaming.carts import CartStream
 from shopaudit.streaming.events import EventStream
 from shopaudit.streaming.orders import ItemStream, OrderFeedStream
 
@@ -63,6 +64,13 @@ def stream_crawler_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _events(spark, base_dir).crawler_sessions()
 
 
+def stream_abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carts that known customers left without buying, with the last product they viewed."""
+    job = CartStream(spark, base_dir, scratch_path(spark, "cart-stream"))
+    job.run()
+    return job.abandoned_carts()
+
+
 def stream_order_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-orders table kept up to date from the streamed change feed."""
     return _orders(spark, base_dir).current_orders()
@@ -141,6 +149,21 @@ SELECT session_id, CAST(created_at AS DATE) AS event_date, count(*) AS events,
 FROM e GROUP BY 1, 2 HAVING count(*) > 20
 """
 
+STREAM_ABANDONED_CARTS_SQL = f"""
+WITH {S.FIRST_EVENTS},
+e AS (SELECT * FROM ev1 WHERE session_id IS NOT NULL AND user_id IS NOT NULL),
+c AS (SELECT session_id, user_id, max(created_at) AS cart_at FROM e WHERE event_type = 'cart' GROUP BY 1, 2),
+v AS (SELECT c.session_id, c.user_id, uri, count(*) OVER (PARTITION BY c.session_id, c.user_id) AS views
+      FROM c JOIN e ON e.session_id = c.session_id AND e.user_id = c.user_id AND event_type = 'product' AND created_at <= cart_at
+      QUALIFY row_number() OVER (PARTITION BY c.session_id, c.user_id
+        ORDER BY created_at DESC, sequence_number DESC NULLS LAST, id DESC) = 1)
+SELECT session_id, user_id, cart_at, try_cast(regexp_extract(uri, '^/product/([0-9]+)(\\?|$)', 1) AS BIGINT) AS product_id,
+  coalesce(views, 0) AS views
+FROM c LEFT JOIN v USING (session_id, user_id)
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.session_id = c.session_id AND e.user_id = c.user_id
+  AND event_type = 'purchase' AND created_at BETWEEN cart_at AND cart_at + INTERVAL 24 HOUR)
+"""
+
 STREAM_ORDER_STATUS_UPSERT_SQL = ORDERS_SNAPSHOT_MERGE_SQL
 
 STREAM_DAILY_STATUS_CHANGES_SQL = f"""

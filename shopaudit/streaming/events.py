@@ -96,11 +96,15 @@ class EventStream:
         new.persist()
         try:
             write_partitions(new, self.path("clean_events"), "event_date", "batch_id")
-            self._write_monitors(new, batch, batch_id)
-            self._refresh(values_in(new, F.year("created_at") * 12 + F.month("created_at")))
+            self._maintain(new, batch, batch_id)
         finally:
             new.unpersist()
 
+    def _maintain(self, new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables kept from the events up to date with a batch's ``new`` ones."""
+        self._write_monitors(new, batch, batch_id)
+        self._refresh(values_in(new, F.year("created_at") * 12 + F.month("created_at")))
+
     def _write_monitors(self, new: DataFrame, batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).alias("batch_id")
         purchase = F.count_if(F.col("event_type") == PURCHASE).alias("p")

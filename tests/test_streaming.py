@@ -168,3 +168,46 @@ def test_item_stream_resumes_and_keeps_each_item_once(spark, sf001, duck):
     job.run()
     n, = duck.execute("SELECT count(DISTINCT id) FROM order_items").fetchone()
     assert job.clean_items().count() == job.clean_items().select("id").distinct().count() == n
+
+
+def test_carts_follow_late_events_across_restarts(spark, sf001):
+    """Made-up visits: a late purchase withdraws a cart, a late cart and a late view correct others."""
+    from shopaudit.streaming.carts import CartStream
+    base, root = tempfile.mkdtemp(prefix="cart-base-"), tempfile.mkdtemp(prefix="cart-stream-")
+    schema = pq.read_schema(os.path.join(sf001, "web_events.parquet"))
+
+    def event(event_id, session, user, kind, hour, uri="/"):
+        row = {"id": event_id, "session_id": session, "user_id": user, "event_type": kind, "uri": uri,
+               "created_at": dt.datetime(2026, 1, 1, hour), "ingested_at": dt.datetime(2026, 1, 2)}
+        return {name: row.get(name) for name in schema.names}
+
+    batches = [
+        [event(1, "a", 1, "product", 1, "/product/7?ref=mail"), event(2, "a", 1, "cart", 2),
+         event(3, "b", 1, "cart", 2), event(4, "c", None, "cart", 2), event(5, None, 2, "cart", 2),
+         event(6, "d", 2, "cart", 2), event(7, "d", 2, "purchase", 1), event(8, "e", 3, "product", 5, "/product/9")],
+        [event(9, "b", 1, "purchase", 3), event(2, "a", 1, "cart", 2), event(10, "d", 2, "cart", 4),
+         event(11, "e", 3, "cart", 4)],
+        [event(12, "a", 1, "product", 2, "/product/none"), event(13, "e", 3, "cart", 6)]]
+    os.makedirs(os.path.join(base, "web_events.parquet"))
+    seen = []
+    for i, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(base, "web_events.parquet", f"part-{i}.parquet"))
+        job = CartStream(spark, base, root, files_per_batch=1)
+        job.run()
+        seen.append({r.session_id: (r.cart_at.hour, r.product_id, r.views) for r in job.abandoned_carts().collect()})
+    assert seen == [
+        {"a": (2, 7, 1), "b": (2, None, 0), "d": (2, None, 0)},
+        {"a": (2, 7, 1), "d": (4, None, 0), "e": (4, None, 0)},
+        {"a": (2, None, 2), "d": (4, None, 0), "e": (6, 9, 1)}]
+
+
+def test_carts_do_not_depend_on_batches(spark, sf001, duck):
+    from shopaudit.plans.streams import STREAM_ABANDONED_CARTS_SQL
+    from shopaudit.streaming.carts import CartStream
+    base = tempfile.mkdtemp(prefix="cart-base-")
+    _release(_split_feed(sf001, "web_events", "ingested_at", 4, base), base, "web_events")
+    job = CartStream(spark, base, tempfile.mkdtemp(prefix="cart-stream-"), files_per_batch=1)
+    job.run()
+    rows = job.abandoned_carts().collect()
+    assert any(r.product_id for r in rows)
+    assert_same_rows(rows, duck.execute(STREAM_ABANDONED_CARTS_SQL).fetchall())
