@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shopaudit.llm.staging import id_and_text, staged
 
 RUN = 3             # sentences in a run
-RUN_WORDS = 10      # shorter runs repeat by chance
+RUN_WORDS = 10      # shorter runs repeat by chance, so they go on to further sentences
 LONG_WORDS = 12     # longer sentences are cut further
 _CAPITAL = "A-ZÀ-ÖØ-ÞΑ-ΩА-Я"
 _GAP = re.compile(rf"\s*\n\s*|(?<=[.!?…。！？])\s+|\s+(?=[{_CAPITAL}][^{_CAPITAL}\s])")
@@ -55,21 +55,37 @@ def sentences(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def run_ends(words: list[int], length: int, least_words: int) -> list[int]:
+    """Where the run that starts at each sentence ends: after ``length`` sentences, or later if
+    these have fewer than ``least_words`` words.  Runs that the text is too short for are left out.
+    """
+    ends, end, size = [], 0, 0
+    for start, own in enumerate(words):
+        while end < len(words) and (end < start + length or size < least_words):
+            size += words[end]
+            end += 1
+        if end < start + length or size < least_words:
+            break
+        ends.append(end)
+        size -= own
+    return ends
+
+
 def runs(text: str, length: int, least_words: int) -> Iterator[tuple[int, int]]:
     """``(number of the first sentence, hash)`` of every run of sentences."""
     parts = sentences(text)
     hashes = [xxhash.xxh64_digest(" ".join(text[a:b].split())) for a, b, _ in parts]
-    for i in range(len(parts) - length + 1):
-        if sum(p[2] for p in parts[i:i + length]) >= least_words:
-            yield i, xxhash.xxh64_intdigest(b"".join(hashes[i:i + length]))
+    for i, end in enumerate(run_ends([p[2] for p in parts], length, least_words)):
+        yield i, xxhash.xxh64_intdigest(b"".join(hashes[i:end]))
 
 
-def without(text: str, first: np.ndarray | None, length: int) -> str:
+def without(text: str, first: np.ndarray | None, length: int, least_words: int) -> str:
     """``text`` without the sentences of the runs that start at ``first``."""
     if first is None or not len(first):
         return text
-    gone = {int(i) + k for i in first for k in range(length)}
     parts, kept, start = sentences(text), [], 0
+    ends = run_ends([p[2] for p in parts], length, least_words)
+    gone = {k for i in first.tolist() if i < len(ends) for k in range(i, ends[i])}
     for i, (a, _, _) in enumerate(parts):
         after = parts[i + 1][0] if i + 1 < len(parts) else len(text)
         if i in gone:
@@ -98,7 +114,7 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                          pa.array(np.array(h, np.uint64).view(np.int64))], names=["doc_id", "at", "hash"])
 
     def cut(text: pd.Series, first: pd.Series) -> pd.Series:
-        return pd.Series([t if t is None else without(t, f, run) for t, f in zip(text, first)], dtype=object)
+        return pd.Series([t if t is None else without(t, f, run, run_words) for t, f in zip(text, first)], dtype=object)
 
     found = staged(id_and_text(docs, id_col, text_col).where(F.col("doc_id").isNotNull())
                    .mapInArrow(spans, "doc_id long, at int, hash long"), "sentence-runs")

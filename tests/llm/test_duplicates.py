@@ -101,6 +101,16 @@ def test_passages_in_unpunctuated_text_are_found(spark):
         assert got[i].startswith(prose(100 + i, 90, capitals=False)[:200])
 
 
+def test_passages_of_very_short_sentences_are_found(spark):
+    passage = " ".join(w.upper() + "!!" for w in prose(70, 60, capitals=False).split())
+    rows = [(1, f"{prose(6, 40)}\n{passage}\n{prose(7, 40)}"), (2, f"{prose(8, 40)}\n{passage}\n{prose(9, 40)}"),
+            (3, f"{passage}\n{passage}"), (4, "No. Yes. No. Yes."), (5, "No. Yes. No.")]
+    got = {r.doc_id: r.text for r in sentence_spans.drop_repeated_spans(documents(spark, rows)).collect()}
+    assert (got[1], got[3], got[4], got[5]) == (rows[0][1], "", rows[3][1], rows[4][1])
+    assert len(set(got[2].split()) & set(passage.split())) < 10
+    assert got[2].startswith(prose(8, 40)[:100]) and got[2].endswith(prose(9, 40)[-100:])
+
+
 def test_odd_texts_pass_through_unchanged(spark):
     rows = [(i, t) for i, t in enumerate(ODD_TEXTS) if t not in ("word." * 3000,)] + [(3, "\n\n"), (None, "no id")]
     got = sentence_spans.drop_repeated_spans(documents(spark, rows)).collect()
