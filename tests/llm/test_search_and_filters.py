@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -42,6 +43,38 @@ def test_licences_are_found_whole_and_as_lines(spark):
     assert licence_digest.find_licences(documents(spark, [])).isEmpty()
 
 
+def test_full_texts_are_found_however_they_are_wrapped(spark):
+    texts = licence_digest.full_texts()
+    names = sorted(texts)
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "AGPL-3.0-only", "MPL-2.0",
+            "EPL-2.0", "BSL-1.0", "Unlicense", "Zlib", "CC0-1.0", "BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC"} <= {*names}
+    rows = [(i, "\n".join(textwrap.fill(line, 61) for line in texts[n].split("\n"))) for i, n in enumerate(names)]
+    rows += [(100 + i, f"{licence_digest.TITLES[n][0]}\n\nCopyright (c) 2020 Made Up\nAll rights reserved.\n\n{texts[n]}")
+             for i, n in enumerate(names)]
+    got = {r.doc_id: (r.licences, r.whole_text) for r in licence_digest.find_licences(documents(spark, rows)).collect()}
+    for i, name in enumerate(names):
+        assert name in got[i][0] and got[i][1], name
+        assert name in got[100 + i][0] and got[100 + i][1], name
+
+
+def test_source_headers_are_found_inside_a_page(spark):
+    apache = """# Copyright 2020 Made Up
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License."""
+    gpl = """/*
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,"""
+    cc = "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
+    rows = [(i, f"{prose(i, 30)}\n\n{h}\n{prose(9, 30)}") for i, h in enumerate((apache, gpl, cc, "// SPDX-License-Identifier: MIT"))]
+    got = {r.doc_id: (r.licences, r.whole_text) for r in licence_digest.find_licences(documents(spark, rows)).collect()}
+    assert got == {0: (["Apache-2.0"], False), 1: (["GPL-2.0-or-later"], False), 2: (["CC-BY-NC-4.0"], False),
+                   3: (["MIT"], False)}
+
+
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
 
