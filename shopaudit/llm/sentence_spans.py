@@ -8,6 +8,9 @@ Passages are often pasted into the middle of other text, so sentence ends must n
 what stands before.  A sentence ends at a full stop, question or exclamation mark, at a line
 break, and before a capitalised word.  Long sentences are cut further after words chosen by
 their own hash, which gives the same pieces wherever the passage stands.
+
+Chinese, Japanese, Thai and some other scripts put no space between words, nor after a full
+stop.  Such text is cut after characters chosen by hash, and its words are counted by characters.
 """
 
 from __future__ import annotations
@@ -31,13 +34,38 @@ LONG_WORDS = 12     # longer sentences are cut further
 _CAPITAL = "A-ZÀ-ÖØ-ÞΑ-ΩА-Я"
 _GAP = re.compile(rf"\s*\n\s*|(?<=[.!?…。！？])\s+|\s+(?=[{_CAPITAL}][^{_CAPITAL}\s])")
 _SPACE = re.compile(r"\s+")
+# The same, and the end of a sentence that no space follows; closing quotes stay with it.
+_WIDE_STOP = re.compile("[。！？｡]")
+_WIDE_GAP = re.compile(_GAP.pattern + r"|(?<=[。！？｡])(?=[^\s。！？｡」』）”’])|(?<=[。！？｡][」』）”’])(?=[^\s。！？｡」』）”’])")
+_DENSE = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"     # Chinese and Japanese
+_LOOSE = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff"       # Thai, Lao, Tibetan, Burmese and Khmer
+_UNSPACED = re.compile(f"[{_DENSE}{_LOOSE}]")
+_WORD = re.compile(rf"[{_DENSE}]{{1,2}}|[{_LOOSE}]{{1,4}}|[^\s{_DENSE}{_LOOSE}]+")
+LEAST_CHARS = 5     # shortest piece that is cut from text without spaces
+
+
+def unspaced_pieces(text: str, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """``(start, end, words)`` of the pieces of a sentence that holds text without spaces.
+
+    A row of one repeated sign is no passage, like one long word, and is never cut.
+    """
+    last = start
+    for char in _UNSPACED.finditer(text, start, end):
+        at = char.end()
+        if at - last >= LEAST_CHARS and at < end and text[at - 2] != text[at - 1] and zlib.crc32(text[at - 2:at].encode()) % 8 == 0:
+            yield last, at, len(_WORD.findall(text, last, at))
+            last = at
+            while text[last].isspace():
+                last += 1
+    yield last, end, len(_WORD.findall(text, last, end))
 
 
 def sentences(text: str) -> list[tuple[int, int, int]]:
     """``(start, end, words)`` of each sentence, in order, without the space between them."""
     found = []
     start = len(text) - len(text.lstrip())
-    for gap in [*_GAP.finditer(text, start), None]:
+    gaps = _WIDE_GAP if _WIDE_STOP.search(text) else _GAP
+    for gap in [*gaps.finditer(text, start), None]:
         end = gap.start() if gap else len(text.rstrip())
         if end > start:
             words = len(text[start:end].split())
@@ -52,6 +80,9 @@ def sentences(text: str) -> list[tuple[int, int, int]]:
                 start = last
             found.append((start, end, words))
         start = gap.end() if gap else end
+    if _UNSPACED.search(text):
+        return [piece for a, b, words in found for piece in (
+            unspaced_pieces(text, a, b) if _UNSPACED.search(text, a, b) else [(a, b, words)])]
     return found
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from itertools import combinations
 
 import xxhash
@@ -111,6 +112,22 @@ def test_passages_of_very_short_sentences_are_found(spark):
     assert got[2].startswith(prose(8, 40)[:100]) and got[2].endswith(prose(9, 40)[-100:])
 
 
+def test_passages_without_spaces_are_found(spark):
+    def signs(seed: int, n: int, first: int, count: int, stop: str) -> str:     # made-up text, not a language
+        rng = random.Random(seed)
+        return "".join(chr(first + rng.randrange(count)) + (stop if k % 17 == 16 else "") for k in range(n))
+
+    for first, count, stop in ((0x4E00, 3000, "。"), (0x3042, 80, "！"), (0x0E01, 46, ""), (0x0E01, 46, " ")):
+        passage = signs(1, 150, first, count, stop)
+        rows = [(i, signs(10 + i, 90, first, count, stop) + passage + signs(20 + i, 90, first, count, stop)) for i in range(4)]
+        rows.append((9, signs(30, 300, first, count, stop)))
+        got = {r.doc_id: r.text for r in sentence_spans.drop_repeated_spans(documents(spark, rows)).collect()}
+        assert (got[0], got[9]) == (rows[0][1], rows[4][1])
+        for i in range(1, 4):
+            assert 90 <= len(rows[i][1]) - len(got[i]) <= len(passage)
+            assert got[i].startswith(rows[i][1][:90]) and got[i].endswith(rows[i][1].rstrip()[-85:])
+
+
 def test_odd_texts_pass_through_unchanged(spark):
     rows = [(i, t) for i, t in enumerate(ODD_TEXTS) if t not in ("word." * 3000,)] + [(3, "\n\n"), (None, "no id")]
     got = sentence_spans.drop_repeated_spans(documents(spark, rows)).collect()
