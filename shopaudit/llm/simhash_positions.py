@@ -109,48 +109,67 @@ def links_in_list(members: list[tuple[int, int]], max_bits: int) -> Iterator[tup
     return ((n, root(n)) for n, _ in members if root(n) != n)
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)``, one row per document.
-
-    Documents are linked when their fingerprints differ in at most ``max_bits`` bits; a
-    component holds all that links reach, and its id is its smallest document id.  Texts
-    without words, null ones included, have fingerprint zero and are linked like any others.
-    Rows that repeat an id keep their own fingerprints; an empty table gives no rows.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(doc_id, digest, print, first)``, where ``first`` is the id and text digest of the row
+    that stands for the component.  Fingerprints are linked, so ids that repeat link nothing."""
     def run(text: pd.Series) -> pd.Series:
         return pd.Series(fingerprints(text.tolist(), shingle_words).view(np.int64))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {x for members in batch.column(0).to_pylist()
-                     for x in links_in_list([(m["node"], m["print"]) for m in members], max_bits)}
+                     for x in links_in_list([(m, m) for m in members], max_bits)}
             if found:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], names=["u", "v"])
 
     prints = staged(id_and_text(docs, id_col, text_col)
-                    .select("doc_id", F.pandas_udf(run, "long")("text").alias("print")), "fingerprints")
-    nodes = staged(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
+                    .select("doc_id", F.sha2("text", 256).alias("digest"), F.pandas_udf(run, "long")("text").alias("print")),
+                    "fingerprints")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "digest"))
+    nodes = staged(prints.groupBy("print").agg(F.min(row).alias("first")), "fingerprint-nodes")
     keys = []
     for places in combinations(range(8), 8 - max_bits):
         kept = sum(0xFF << 8 * p for p in places)
         kept -= (kept >> 63) << 64      # as a signed 64-bit number
         keys.append(F.struct(F.lit(sum(1 << p for p in places)).alias("places"),
                              F.col("print").bitwiseAND(F.lit(kept)).alias("bytes")))
-    lists = (nodes.where("node IS NOT NULL").select("node", "print", F.explode(F.array(*keys)).alias("key"))
+    lists = (nodes.select("print", F.explode(F.array(*keys)).alias("key"))
              .groupBy("key.places", "key.bytes")
-             .agg(F.collect_list(F.struct("node", "print")).alias("members"))
+             .agg(F.collect_list("print").alias("members"))
              .where(F.size("members") > 1).select("members"))
     stars = contract_links(lists.mapInArrow(link, "u long, v long"))
-    labels = staged(nodes.join(stars.withColumnRenamed("u", "node"), "node", "left")
-                    .select("print", F.coalesce("v", "node").alias("component_id")), "fingerprint-groups")
-    return prints.join(labels, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    labels = staged(nodes.join(stars.withColumnRenamed("u", "print"), "print", "left")
+                    .select("print", "first", F.coalesce("v", "print").alias("root")), "fingerprint-roots")
+    firsts = staged(labels.groupBy("root").agg(F.min("first").alias("first")), "component-firsts")
+    groups = staged(labels.drop("first").join(firsts, "root").select("print", "first"), "fingerprint-groups")
+    return prints.join(groups, "print")
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)``, one row per document.
+
+    Documents are linked when their fingerprints differ in at most ``max_bits`` bits; a
+    component holds all that links reach, and its id is its smallest document id.  Texts
+    without words, null ones included, have fingerprint zero and are linked like any others.
+    Rows that repeat an id keep their own fingerprints; an empty table gives no rows.
+    """
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the smallest id of each component, all columns kept."""
-    dropped = (near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-               .where("doc_id != component_id").select(F.col("doc_id").alias(id_col)))
-    return docs.join(dropped, id_col, "left_anti")
+    """``docs`` with the smallest id of each component, all columns kept.
+
+    A row is known by its id and its text's digest together, so different texts that share
+    an id don't drop each other.  Rows without an id stay.
+    """
+    dropped = (_grouped(docs, id_col, text_col, shingle_words, max_bits)
+               .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("digest") != F.col("first.digest")))
+               .where("doc_id IS NOT NULL")
+               .select(F.concat_ws(" ", F.col("doc_id").cast("string"), "digest").alias("__row")))
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    return (docs.withColumn("__row", F.concat_ws(" ", F.col(id_col).cast("string"), digest))
+            .join(dropped, "__row", "left_anti").select(docs.columns))

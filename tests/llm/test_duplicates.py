@@ -68,6 +68,15 @@ def test_near_copies_are_grouped_as_brute_force_does(spark):
     assert simhash_positions.near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+def test_texts_that_share_an_id_are_neither_merged_nor_dropped_together(spark):
+    one, other = prose(31, 600), prose(32, 600)
+    rows = [(1, one), (5, one.replace(" ", "\n")), (5, other), (7, other.replace(" ", "\n"))]
+    groups = simhash_positions.near_duplicate_groups(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in groups) == [(1, 1), (5, 1), (5, 5), (7, 5)]
+    kept = simhash_positions.drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, one), (5, other)]
+
+
 def test_crowded_lists_link_like_small_ones():
     prints = [(5 << 40) ^ x for x in range(0, 4096, 3)]
     members = [(i + 1, p) for i, p in enumerate(prints)]
