@@ -52,8 +52,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
         end = np.uint32(end_id).astype("<u4").tobytes()
         for batch in batches:
             rows = []
-            texts = batch.column(1).to_pylist()
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(texts)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1))):
                 ids += end
                 total, start = len(ids) // 4, 0
                 for length in piece_lengths(total, longest):

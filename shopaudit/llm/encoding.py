@@ -1,9 +1,10 @@
-"""Fast exact token ids: each distinct word is encoded once per Python worker.
+"""Fast exact token ids: each different word of a batch of texts is encoded once.
 
 The tokenizers library spends most of its time on normalising and splitting, and natural
 text repeats its words.  Where a tokenizer's own rules never let a token cross the gap
-between two words, a text's ids are the ids of its words in a row, so a worker keeps a
-table from word to ids and asks the library only for words that it has not met.
+between two words, a text's ids are the ids of its words in a row.  Texts are cut into words,
+and put together from the words' ids, as whole columns.  Words of letters alone go through the
+merges directly, thousands in a call; the others go through the whole tokenizer.
 """
 
 from __future__ import annotations
@@ -11,24 +12,31 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
-import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# A worker keeps up to two tables of so many words, at about 250 bytes a word.
+# A worker remembers up to so many words that are not letters alone, at about 250 bytes a word.
 TABLE_WORDS = 200_000
-# Characters of text whose new words are looked up together.
-GROUP_CHARS = 2_000_000
+# Longer words are not remembered.
+WORD_CHARS = 100
+# Bytes of text that are cut into words together.
+GROUP_BYTES = 8 << 20
 # Words in one line of text given to the library; longer lines cost more per word.
 LINE_WORDS = 50
 
 # A space between two white-space characters (or before the end) belongs to a longer run
 # of white space, which a byte-level tokenizer takes as one token.
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+_INNER_SPACE = rf"{_SPACE} (?:{_SPACE}|$)"
 
-# Signs that may end a word; they are always tokens of their own after a letter or digit.
-_ENDS = ".,;:!?*$#&%|"
+# Signs that end a word after a letter or digit: no token holds them and the letter.  ``_CUT``
+# marks them.  The letters are Latin and Cyrillic ones that no normalisation turns into a letter and a mark.
+_LETTER = r"[0-9A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}\x{400}-\x{481}]"
+_LAST_SIGNS = rf"({_LETTER})([.,;:!?*$#&%]+)( |$)"
+_CUT = "\x01"
 
 # Stands between new words when many are encoded in one call.
 _MARK = "~"
@@ -51,12 +59,70 @@ def _gap_rule(spec: dict) -> str:
     return "none"
 
 
-def _byte_letters() -> dict[int, str]:
-    """How byte-level vocabularies write the bytes 128 to 255: printable ones as their
-    Latin-1 letter, the others as letters from 256 on, after those of the bytes below 128."""
-    plain = {*range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(128, 256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + 34 + i) for i, b in enumerate(others)}
+def _letter_bytes() -> dict[str, int]:
+    """How byte-level vocabularies write bytes: printable ones as their Latin-1 letter, the
+    others in order as letters from 256 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)).difference(plain))
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class LetterWords:
+    """Ids of words made of letters alone, many in one call of the tiktoken library.
+
+    That library merges by token number.  It gives the same ids as a vocabulary file's list of
+    merges where their results are numbered in the order of the list.
+    """
+
+    def __init__(self, model: dict, leading: bool):
+        import tiktoken
+        self.leading, suffix = leading, model.get("end_of_word_suffix") or ""
+        vocab, letters = model["vocab"], _letter_bytes()
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        merged = [vocab[a.removesuffix(suffix) + b if suffix else a + b] for a, b in pairs]
+        first = merged[0]
+        self.usable = (leading != bool(suffix) and merged == sorted(set(merged))
+                       and len(vocab) - len(merged) - first < 10)
+        if not self.usable:
+            return
+        ranks = {}
+        for token, k in vocab.items():
+            if k < first or k <= merged[-1]:
+                stem = token.removesuffix(suffix) if suffix else token
+                ranks[bytes(letters[x] for x in stem) + b"\0" * (stem != token)] = k
+        # A zero byte stands for the end of a word; a space opens one.
+        self.coder = tiktoken.Encoding("words", pat_str=r" [^ ]+" if leading else r"[^\x00]+\x00",
+                                       mergeable_ranks=ranks, special_tokens={})
+        self.edge = np.zeros(max(ranks.values()) + 1, bool)
+        self.edge[[k for b, k in ranks.items() if (b[:1] == b" " if leading else b[-1:] == b"\0")]] = True
+
+    def fits(self, words: pa.Array) -> np.ndarray:
+        """Which words this class may encode: the tokenizer neither cuts nor rewrites them."""
+        fits = pc.and_(pc.utf8_is_alpha(words), pc.less(pc.binary_length(words), WORD_CHARS))
+        if not self.leading:
+            same = pc.and_(pc.equal(pc.utf8_lower(words), words), pc.equal(pc.utf8_normalize(words, "NFC"), words))
+            fits = pc.and_(fits, pc.or_(pc.string_is_ascii(words), same))
+        return fits.to_numpy(zero_copy_only=False)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many each word has."""
+        if not words:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        text = " " + " ".join(words) if self.leading else "\0".join(words).lower() + "\0"
+        ids = self.coder.encode_to_numpy(text, disallowed_special=())
+        edges = np.flatnonzero(self.edge[ids])
+        return ids, np.diff(edges, append=len(ids)) if self.leading else np.diff(edges, prepend=-1)
+
+
+def text_groups(texts: pa.Array) -> Iterator[pa.Array]:
+    """Slices of a column that hold a bounded amount of text, or one text each."""
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + GROUP_BYTES, "right")))
+        yield texts.slice(start, end - start)
+        start = end
 
 
 class WordEncoder:
@@ -69,112 +135,110 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         with open(path, encoding="utf-8") as f:
-            self.gaps = _gap_rule(json.load(f))
+            spec = json.load(f)
+        self.gaps = _gap_rule(spec)
+        self.letters = None if self.gaps == "none" else LetterWords(spec["model"], self.gaps == "leading")
         self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
-        self.signs: dict[str, bytes] = {}
         mark = self.tokenizer.encode(f"a {_MARK}", add_special_tokens=False).ids[1:]
-        self.model = self.tokenizer.model
-        self.bytes = _byte_letters()
         self.mark = mark[0]
-        if len(mark) > 1:
+        if len(mark) > 1 or not (self.letters and self.letters.usable):
             self.gaps = "none"
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [np.asarray(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _letters(self, word: str) -> str | None:
-        """A word of letters alone as the BPE model reads it, None for any other word."""
-        if not word.isalpha():
-            return None
-        if self.gaps == "dropped":
-            low = word.lower()
-            if not word.isascii() and (low != word or not unicodedata.is_normalized("NFC", word)):
-                return None
-            word = low
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(self.bytes)
-        return word if self.gaps == "dropped" else "\u0120" + word
-
-    def _encode_words(self, words: list[str], prefix: str) -> None:
-        """Add new words to the table.
-
-        Words of letters alone go straight to the library's BPE model.  For the others a
-        call of the whole tokenizer costs far more than a word, so they go in lines,
+    def _meet(self, words: list[str]) -> None:
+        """Add words to the table.
+
+        A call of the whole tokenizer costs far more than a word, so words go in lines,
         separated by a mark that none of them contains.
         """
+        if len(self.known) > TABLE_WORDS:
+            self.known = {}
+        space = " " if self.gaps == "leading" else ""
         lined, rest = [], []
         for word in words:
-            if (letters := self._letters(word)) is not None:
-                ids = [t.id for t in self.model.tokenize(letters)]
-                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
-            elif word.strip() == word != "" and _MARK not in word:
-                lined.append(word)
-            else:
-                rest.append(word)
+            if word not in self.known:
+                plain = word.removeprefix(space)
+                fits = word == space + plain and plain.strip() == plain != "" and _MARK not in word
+                (lined if fits else rest).append(word)
         lines = [lined[i:i + LINE_WORDS] for i in range(0, len(lined), LINE_WORDS)]
-        found = self._library([f"{prefix}{f' {_MARK} '.join(x)} {_MARK}" for x in lines])
-        for line, packed in zip(lines, found):
+        between = f" {_MARK}" if space else f" {_MARK} "
+        for line, packed in zip(lines, self._library(["".join(word + between for word in x) for x in lines])):
             ends = np.flatnonzero(np.frombuffer(packed, "<u4") == self.mark).tolist()
-            start = 0
-            for word, end in zip(line, ends, strict=True):
+            for word, start, end in zip(line, [0, *(e + 1 for e in ends)], ends, strict=False):
                 self.known[word] = packed[4 * start:4 * end]
-                start = end + 1
-        self.known.update(zip(rest, self._library([prefix + w for w in rest])))
+        self.known.update(zip(rest, self._library(rest)))
 
-    def _sign_ids(self, signs: str) -> bytes:
-        if signs not in self.signs:
-            self.signs[signs] = self._library([signs])[0]
-        return self.signs[signs]
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Cut a column of texts into words whose ids in a row are the ids of the text.
 
-    def _meet(self, words: set[str], prefix: str) -> None:
-        """Make sure that the table holds these words; those of the last table move over."""
-        if len(self.known) > TABLE_WORDS:
-            self.before, self.known = self.known, {}
-        new, ended = set(), []
-        for word in words.difference(self.known):
-            if (ids := self.before.get(word)) is not None:
-                self.known[word] = ids
-                continue
-            stem = word.rstrip(_ENDS)
-            if stem != word and stem[-1:].lower().isalnum() and len(word) - len(stem) < 8:
-                ended.append((word, stem))
-                word = stem
-            if word not in self.known:
-                new.add(word)
-        self._encode_words(list(new), prefix)
-        for word, stem in ended:
-            self.known[word] = self.known[stem] + self._sign_ids(word[len(stem):])
-
-    def _group(self, texts: list[str]) -> list[bytes]:
+        Returns the different words, the number of the word at every place, and the first
+        place of each text (with the end as one more).  Texts are cut at spaces, and before
+        signs that end a word.  Where nothing allows a cut, a text is one word.
+        """
+        whole = pc.match_substring(texts, _CUT)
+        if self.gaps == "none":
+            whole = pc.is_valid(texts)
+        elif self.gaps == "leading":
+            inner = pc.match_substring_regex(texts, _INNER_SPACE)
+            whole = pc.or_(whole, inner)
+        flat = pc.if_else(whole, "", texts)
         if self.gaps == "dropped":
-            words, prefix = [t.replace("\n", " ").split(" ") for t in texts], ""
-            first = [b""] * len(texts)
-        else:
-            words, prefix = [t.split(" ") for t in texts], " "
-            first = self._library([w.pop(0) for w in words])
-        self._meet(set().union(*words), prefix)
-        ids = self.known.__getitem__
-        return [a + b"".join(map(ids, w)) for a, w in zip(first, words)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+            flat = pc.replace_substring(flat, "\n", " ")
+        lists = pc.split_pattern(pc.replace_substring_regex(flat, _LAST_SIGNS, rf"\1 {_CUT}\2\3"), " ")
+        coded, starts = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+        words, places = coded.dictionary, coded.indices.to_numpy()
+        signs = pc.starts_with(words, _CUT)
+        extra = pa.array([], words.type)
+        if self.gaps != "dropped":
+            # Only words after a space start with it; a text's first word does not.
+            places = places.copy()
+            firsts, place = np.unique(places[starts[:-1]], return_inverse=True)
+            places[starts[:-1]] = len(words) + place
+            extra = words.take(pa.array(firsts))
+            words = pc.if_else(signs, words, pc.binary_join_element_wise("", words, " "))
+        words = pc.utf8_ltrim(words, _CUT)
+        whole = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        if len(whole):
+            places = places.copy()
+            places[starts[whole]] = len(words) + len(extra) + np.arange(len(whole))
+        return pa.concat_arrays([words, extra, texts.take(pa.array(whole))]), places, starts
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the words that ``split`` gave: all ids, each word's first place and number."""
+        space = self.gaps == "leading"
+        plain = pc.utf8_ltrim(words, " ") if space else words
+        quick = self.letters.fits(plain) if self.gaps != "none" else np.zeros(len(words), bool)
+        if space:
+            quick &= pc.equal(pc.binary_length(words), pc.add(pc.binary_length(plain), 1)).to_numpy(zero_copy_only=False)
+        sizes = np.zeros(len(words), np.int64)
+        ids, sizes[quick] = self.letters.encode(plain.filter(pa.array(quick)).to_pylist())
+        others = words.filter(pa.array(~quick)).to_pylist()
+        self._meet([w for w in others if len(w) <= WORD_CHARS])
+        long = [w for w in others if len(w) > WORD_CHARS]
+        packed = self.known | dict(zip(long, self._library(long))) if long else self.known
+        parts = [packed[w] for w in others]
+        sizes[~quick] = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        begins = np.zeros(len(words), np.int64)
+        begins[quick] = np.cumsum(sizes[quick]) - sizes[quick]
+        begins[~quick] = len(ids) + np.cumsum(sizes[~quick]) - sizes[~quick]
+        return np.concatenate([ids, np.frombuffer(b"".join(parts), "<u4")]), begins, sizes
+
+    def _group(self, texts: pa.Array) -> list[bytes]:
+        words, places, starts = self.split(texts)
+        ids, begins, sizes = self.word_ids(words)
+        taken = sizes[places]
+        ends = np.cumsum(taken)
+        ids = ids[np.repeat(begins[places] - ends + taken, taken) + np.arange(ends[-1])].astype("<u4", copy=False)
+        cuts = np.concatenate([[0], ends])[starts].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        out = [b""] * len(texts)
-        whole = [i for i, t in enumerate(texts)
-                 if self.gaps == "none" or self.gaps == "leading" and _INNER_SPACE.search(t)]
-        for i, ids in zip(whole, self._library([texts[i] for i in whole])):
-            out[i] = ids
-        skip, group, size = set(whole), [], 0
-        for i, text in enumerate(texts):
-            if i not in skip:
-                group.append(i)
-                size += len(text)
-            if group and (size > GROUP_CHARS or i == len(texts) - 1):
-                for j, ids in zip(group, self._group([texts[j] for j in group])):
-                    out[j] = ids
-                group, size = [], 0
-        return out
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        return [ids for group in text_groups(column) for ids in self._group(group)]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)

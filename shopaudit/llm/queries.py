@@ -11,11 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopaudit.llm import (binary_packing, bit_sliced, chunk_bpe, content_sort, licence_digest, rule_quality,
-                           sentence_spans, simhash_positions, token_frames, url_templates)
-from shopaudit.llm.staging import table
+from shopaudit.llm import (binary_packing, bit_sliced, chunk_bpe, content_sort, dual_tree, licence_digest,
+                           reversed_search, rule_quality, sentence_spans, simhash_positions, token_counts,
+                           token_frames, url_templates)
+from shopaudit.llm.staging import staged, table
 from shopaudit.session import scratch_path
 
+LONG_DOCUMENT = 2048        # tokens
+
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
              "net/es/": "block", "net/fr/": "block"}
 
@@ -98,3 +101,24 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     return url_templates.judge_urls(table(spark, base_dir, "pages"), URL_RULES)
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's code and its error, beside the error of all vectors with its label."""
+    coded, codebooks = dual_tree.compress(table(spark, base_dir, "embeddings"))
+    coded = staged(coded, "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(dual_tree.digest(codebooks)).alias("codebooks_sha256"))
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return reversed_search.rank_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is longer than a sequence."""
+    counts = token_counts.count_tokens(table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > LONG_DOCUMENT)

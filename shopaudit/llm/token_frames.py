@@ -130,11 +130,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         part, end = TaskContext.get().partitionId(), np.uint32(end_id).astype("<u4").tobytes()
         path, out = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex[:8]}.zst", None
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, 1000).columns[:2])
-                out = out or TokenFileWriter(path)
-                for doc_id, tokens in zip(ids, encoder(tokenizer).encode(texts)):
-                    out.add(doc_id, tokens + end)
+            out = out or TokenFileWriter(path)
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1))):
+                out.add(doc_id, tokens + end)
         if out:
             out.close()
             yield pa.RecordBatch.from_pylist([{

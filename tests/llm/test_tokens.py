@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from samples import ODD_TEXTS, documents, prose, tokenizer
 from shopaudit.llm import binary_packing, chunk_bpe, token_frames
+from shopaudit.llm.encoding import encoder
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -103,3 +104,13 @@ def test_pieces_are_powers_of_two_and_rebuild_each_document(spark):
         assert {r.doc_tokens for r in own} == {len(ids)}
     with pytest.raises(ValueError):
         binary_packing.pack(documents(spark, rows), tokenizer(WORDS), longest=1000)
+
+
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_made_up_words_have_the_ids_of_the_library(name):
+    rng, plain = np.random.default_rng(7), library(name)
+    parts = ["a", "aa", "th", "ing", "Sch", "é", "ñ", "ß", "ll", "漢", "и", "ст", "x", "İ", "ǆ", "1", "'s", "-", "$$", ".", ",", "\n", "\x01"]
+    words = ["".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(20_000)] + ["a" * k for k in range(1, 130)]
+    texts = [" ".join(words[i:i + 50]) for i in range(0, len(words), 50)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder(tokenizer(name)).encode(texts)]
+    assert got == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
