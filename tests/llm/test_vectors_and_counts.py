@@ -112,8 +112,9 @@ def test_ranked_search_without_documents_or_items(spark):
     assert reversed_search.rank_documents(documents(spark, [(1, "an")]), items.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_token_counts_equal_the_library(spark, name):
+@pytest.mark.parametrize("name,frequent", [("word_bpe_49k.json", 50_000), ("word_bpe_49k.json", 30), ("byte_bpe_50k.json", 30)])
+def test_token_counts_equal_the_library(spark, monkeypatch, name, frequent):
+    monkeypatch.setattr(token_counts, "FREQUENT", frequent)
     plain = Tokenizer.from_file(tokenizer(name))
     rows = list(enumerate([*ODD_TEXTS, *(prose(i, 30 * i) for i in range(1, 20)), prose(3, 90)])) + [(3, "again"), (None, "no id")]
     want = [(i, len((t or "").encode()), len(plain.encode(t or "", add_special_tokens=False).ids)) for i, t in rows]
