@@ -103,3 +103,24 @@ def with_sales_rates(df: DataFrame, rate: float) -> DataFrame:
 def money(c: str) -> Column:
     """A decimal or double sum as a double rounded to cents."""
     return r2(F.col(c))
+
+
+# Sums that can be added and subtracted: a missing term counts as 0, and the numbers of terms
+# tell an empty sum apart.
+CHANGES = ("items", "returned", "priced", "costed", "revenue", "margin")
+
+
+def signed_sums(sign: Column | int = 1) -> list[Column]:
+    """The sums of a group of sold items as changes: added for ``sign`` 1, taken off for -1."""
+    sign, gain = F.lit(sign) if isinstance(sign, int) else sign, F.col(PRICE) - F.col(COST)
+    zero = F.lit(0).cast("decimal(18,2)")
+    return [F.coalesce(F.sum(sign * x), F.lit(0)).cast(kind).alias(name) for name, x, kind in (
+        ("items", F.lit(1), "long"), ("returned", F.col(RETURNED_FLAG).cast("int"), "long"),
+        ("priced", F.col(PRICE).isNotNull().cast("int"), "long"), ("costed", gain.isNotNull().cast("int"), "long"),
+        ("revenue", F.coalesce(PRICE, zero), "decimal(28,2)"), ("margin", F.coalesce(gain, zero), "decimal(28,2)"))]
+
+
+def from_changes(df: DataFrame) -> DataFrame:
+    """Give summed changes the meaning of :func:`sales_sums`: a sum without terms is NULL."""
+    return df.withColumns({"revenue": F.when(F.col("priced") > 0, F.col("revenue")),
+                           "margin": F.when(F.col("costed") > 0, F.col("margin"))})

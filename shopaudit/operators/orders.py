@@ -7,6 +7,8 @@ hot customer), never as a window or sort over all of one customer's orders.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,3 +182,38 @@ def status_periods(orders: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"), F.lead("changed_at").over(timeline).alias("valid_to"))
         .withColumns({"held_seconds": elapsed_seconds("valid_from", "valid_to"),
                       "is_current": F.col("valid_to").isNull()}))
+
+
+def order_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every order's states as they were known, each with the days on which it was the latest.
+
+    ``updates`` may hold re-sent copies.  Columns: those of the order, ``known_from`` (the first
+    day, NULL for the order as stored) and ``known_to`` (the day on which another state took its
+    place, NULL for the last).  A day counts with all updates that first arrived on it.  Of these
+    and all earlier ones the latest change wins, as in :func:`latest_updates`, so an old change
+    that arrives late makes no new version.
+    """
+    state = F.struct("changed_at", "ingested_at", "update_id", *ORDER_STATE)
+    daily = (unique_updates(updates).groupBy("order_id", F.to_date("ingested_at").alias("day"))
+             .agg(F.max(state).alias("state")))
+    # An order changes on a handful of days, so each order's window stays small.
+    days = Window.partitionBy("order_id").orderBy("day")
+    latest = F.max("state").over(days.rowsBetween(Window.unboundedPreceding, 0))
+    daily = (daily.withColumn("latest", latest)
+             .withColumn("before", F.lag("latest").over(days))
+             .where(F.col("before").isNull() | (F.col("latest.update_id") != F.col("before.update_id")))
+             .withColumn("known_to", F.lead("day").over(days)))
+    known = orders.select("order_id", "user_id", "created_at")
+    changed = known.join(daily, "order_id").select(
+        "order_id", "user_id", "created_at", *[F.col(f"latest.{c}").alias(c) for c in ORDER_STATE],
+        F.col("day").alias("known_from"), "known_to")
+    first = daily.groupBy("order_id").agg(F.min("day").alias("known_to"))
+    stored = orders.join(first, "order_id", "left").withColumn("known_from", F.lit(None).cast("date"))
+    return stored.select(*changed.columns).unionAll(changed)
+
+
+def orders_known_on(versions: DataFrame, day: dt.date) -> DataFrame:
+    """The orders as they were known at the end of a day."""
+    return versions.where((F.col("known_from").isNull() | (F.col("known_from") <= F.lit(day)))
+                          & (F.col("known_to").isNull() | (F.col("known_to") > F.lit(day)))
+                          ).drop("known_from", "known_to")

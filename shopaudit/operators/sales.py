@@ -69,7 +69,7 @@ def dedupe_items(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["order_id", "item_id"])
 
 
-def settled_items(shop: Shop, scope: AuditScope, users: str | None = None,
+def settled_items(shop: Shop, scope: AuditScope | None, users: str | None = None,
                   statuses: tuple[str, ...] = SETTLED_STATUSES,
                   category: bool = True, products: bool = True,
                   until_only: bool = False) -> DataFrame:
@@ -78,7 +78,8 @@ def settled_items(shop: Shop, scope: AuditScope, users: str | None = None,
     Columns: ``item_id, order_id, product_id, status, is_returned, price,
     item_returned_at, user_id, order_created_at, delivered_at`` and, with ``products``,
     ``category, brand, cost, retail_price``; with ``users`` (``"left"`` or ``"inner"``)
-    also ``country, gender, traffic_source``.
+    also ``country, gender, traffic_source``.  A filter is left out for ``scope`` None (dates),
+    empty ``statuses`` or ``category`` False.
     """
     items = shop.raw_items
     if statuses:

@@ -117,9 +117,9 @@ def filter_audit_scope(spark: SparkSession, base_dir: str,
 
 # Joins.
 
-def join_sales(spark: SparkSession, base_dir: str, scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
-    """Items inner-joined to their order and product, in scope."""
-    return settled_items(_shop(spark, base_dir), scope)
+def join_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items of any status, date and category inner-joined to their order and product."""
+    return settled_items(_shop(spark, base_dir), None, statuses=(), category=False)
 
 
 def join_sales_customers(spark: SparkSession, base_dir: str,

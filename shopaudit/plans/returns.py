@@ -26,16 +26,19 @@ def _label(df: DataFrame) -> DataFrame:
     return df.withColumn("period", F.format_string("%04d-%02d", "year", "month"))
 
 
-def returns_impact(shop: Shop, scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
-    m = monthly_sales(settled_items(shop, scope), scope.return_cost_rate)
+IMPACT_RATES = ("gross_margin_pct", "return_rate_pct", "return_cost", "net_margin_pct")
+
+
+def impact_of(base: DataFrame, scope: AuditScope) -> DataFrame:
+    """The monthly returns impact of a settled base, however it was read."""
+    m = monthly_sales(base, scope.return_cost_rate)
     return sort_small(m.select(
-        F.format_string("%04d", "year").alias("year"),
-        F.format_string("%02d", "month").alias("month"),
-        "items",
-        r2("gross_margin_pct").alias("gross_margin_pct"),
-        r2("return_rate_pct").alias("return_rate_pct"),
-        r2("return_cost").alias("return_cost"),
-        r2("net_margin_pct").alias("net_margin_pct")), "year", "month")
+        F.format_string("%04d", "year").alias("year"), F.format_string("%02d", "month").alias("month"),
+        "items", *[r2(c).alias(c) for c in IMPACT_RATES]), "year", "month")
+
+
+def returns_impact(shop: Shop, scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
+    return impact_of(settled_items(shop, scope), scope)
 
 
 def returns_impact_monthly(spark: SparkSession, base_dir: str,

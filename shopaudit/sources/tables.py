@@ -8,11 +8,17 @@ or a column of another type fails the run instead of silently turning into NULLs
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from shopaudit.sources.schemas import SCHEMAS
@@ -41,21 +47,51 @@ def check_schema(found: StructType, declared: StructType, where: str) -> None:
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
-# Files whose schema has been checked, by path, time of change and size: a replaced file is
-# checked again, an unchanged one is not.
-_CHECKED: set[tuple] = set()
+# What the files of each checked table were: their number and a hash of paths, times of change
+# and sizes.  A table is checked again when one of its files is new or replaced.
+_CHECKED: dict[tuple[str, str], tuple] = {}
+FILES_PER_TASK = 1_000
 FOOTER_READS = 16
 
 
 def check_files(spark: SparkSession, path: str, declared: StructType) -> None:
-    """Check every file of a table that is new or has changed since its last check."""
+    """Check the schema of every file of a table, unless nothing has changed since the last check.
+
+    Executors read the footers in one job and report only files that don't match.  Files in a
+    store that only Spark itself can open are read through Spark, from here.
+    """
     listed = (spark.read.format("binaryFile").load(path)
-              .select("path", "modificationTime", "length").collect())    # no content is read
-    new = [tuple(f) for f in listed if tuple(f) not in _CHECKED]
-    if new:
-        with ThreadPoolExecutor(FOOTER_READS) as pool:
-            list(pool.map(lambda f: check_schema(spark.read.parquet(f[0]).schema, declared, f[0]), new))
-        _CHECKED.update(new)
+              .select("path", "modificationTime", "length"))            # no content is read
+    files = len(listed.inputFiles())
+    state = tuple(listed.coalesce(1 + files // FILES_PER_TASK)          # a single task needs no shuffle
+                  .agg(F.count("*"), F.bit_xor(F.xxhash64(*listed.columns))).first())
+    key = (path, declared.json())
+    if _CHECKED.get(key) == state:
+        return
+    expected = {f.name: f.dataType.simpleString() for f in declared.fields}
+
+    # Defined here, so that executors need no copy of this library.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                try:
+                    system, at = pyarrow.fs.FileSystem.from_uri(name)
+                    with system.open_input_file(at) as file:
+                        fields = pyarrow.parquet.read_schema(file)
+                    found = {f.name: from_arrow_type(f.type, prefer_timestamp_ntz=True).simpleString() for f in fields}
+                    readable = True
+                except (OSError, ValueError, ImportError):
+                    found, readable = {}, False
+                if not readable or any(found.get(c) != kind for c, kind in expected.items()):
+                    yield pa.record_batch([pa.array([name])], names=["path"])
+
+    footers = listed.select("path")
+    if files > 1:
+        footers = footers.repartition(min(files, 4 * spark.sparkContext.defaultParallelism))
+    suspects = footers.mapInArrow(compare, "path string").collect()
+    with ThreadPoolExecutor(FOOTER_READS) as pool:
+        list(pool.map(lambda f: check_schema(spark.read.parquet(f.path).schema, declared, f.path), suspects))
+    _CHECKED[key] = state
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -37,7 +37,10 @@ BLOCKS = {
     "filter_in_list": "SELECT * FROM order_items WHERE status IN ('Complete', 'Returned')",
     "filter_month_of_year": f"WITH {S.SETTLED} SELECT * FROM settled WHERE month(delivered_at) = 1",
     "filter_audit_scope": f"WITH {S.SETTLED} SELECT * FROM settled",
-    "join_sales": f"WITH {S.SETTLED} SELECT * FROM settled",
+    "join_sales": f"""WITH {S.ITEMS} SELECT i.id AS item_id, i.order_id, i.product_id, i.status, i.sale_price AS price,
+        i.returned_at AS item_returned_at, i.status = 'Returned' AS is_returned, p.category, p.brand, p.cost,
+        p.retail_price, o.user_id, o.created_at AS order_created_at, o.delivered_at
+        FROM items i JOIN shop_orders o ON o.order_id = i.order_id JOIN products p ON p.id = i.product_id""",
     "join_sales_customers": f"WITH {S.SETTLED_USERS} SELECT * FROM settled_u WHERE {KNOWN}",
     "join_sales_left": f"""WITH {S.ITEMS} SELECT i.id AS item_id, i.order_id, i.product_id, i.status,
         i.status = 'Returned' AS is_returned, i.sale_price AS price, i.delivered_at, p.category, p.brand, p.cost,
