@@ -8,15 +8,18 @@ checkpoints; here each call starts a new run so its result reflects the whole fe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
 from shopaudit.plans import _sql as S
+from shopaudit.plans.history import KNOWN_ORDERS
 from shopaudit.plans.quality import ORDERS_SNAPSHOT_MERGE_SQL
 from shopaudit.plans.returns import RETURNS_IMPACT_MONTHLY_SQL, returns_impact
 from shopaudit.plans.site import MONTHLY_WEB_FUNNEL_SQL
 from shopaudit.session import scratch_path
 from shopaudit.sources.tables import Shop
 from shopaudit.streaming.carts import CartStream
+from shopaudit.streaming.corrections import CorrectionStream
 from shopaudit.streaming.events import EventStream
 from shopaudit.streaming.orders import ItemStream, OrderFeedStream
 
@@ -97,6 +100,15 @@ def stream_live_returns_scorecard(spark: SparkSession, base_dir: str,
     return returns_impact(shop, scope)
 
 
+def stream_scorecard_corrections(spark: SparkSession, base_dir: str, scope: AuditScope = DEFAULT_SCOPE) -> DataFrame:
+    """How the order changes that arrived on each day corrected the reported months."""
+    job = CorrectionStream(spark, base_dir, scratch_path(spark, "correction-stream"), scope)
+    job.run()
+    return job.ledger().select(
+        "arrived_on", "period", "items_in", "items_out", F.col("returned").alias("returned_change"),
+        F.col("revenue").alias("revenue_change"), F.col("margin").alias("margin_change"))
+
+
 # Reference statements of the streams' final results: each equals its batch counterpart.
 
 STREAM_CLEAN_EVENTS_SQL = f"""
@@ -177,3 +189,19 @@ FROM u GROUP BY 1, 2
 STREAM_LIVE_RETURNS_SCORECARD_SQL = (
     "WITH merged AS (" + ORDERS_SNAPSHOT_MERGE_SQL + "),\n"
     + RETURNS_IMPACT_MONTHLY_SQL.strip()[len("WITH "):].replace("JOIN shop_orders o", "JOIN merged o"))
+
+STREAM_SCORECARD_CORRECTIONS_SQL = f"""
+WITH {S.ITEMS}, {KNOWN_ORDERS},
+states AS (SELECT day, order_id, delivered_at FROM known
+           UNION ALL SELECT DATE '0001-01-01', order_id, delivered_at FROM shop_orders),
+months AS (SELECT day, order_id, CASE WHEN {S.in_window('delivered_at')} THEN strftime(delivered_at, '%Y-%m') END AS period FROM states),
+moves AS (SELECT *, lag(period) OVER (PARTITION BY order_id ORDER BY day) AS old FROM months QUALIFY day > DATE '0001-01-01'),
+steps AS (SELECT day, order_id, period, 1 AS way FROM moves WHERE period IS DISTINCT FROM old AND period IS NOT NULL
+          UNION ALL SELECT day, order_id, old, -1 FROM moves WHERE period IS DISTINCT FROM old AND old IS NOT NULL)
+SELECT day AS arrived_on, period, count(*) FILTER (WHERE way = 1) AS items_in, count(*) FILTER (WHERE way = -1) AS items_out,
+  sum(way * (i.status = 'Returned')::INT)::BIGINT AS returned_change, sum(way * coalesce(i.sale_price, 0)) AS revenue_change,
+  sum(way * coalesce(i.sale_price - p.cost, 0)) AS margin_change
+FROM steps JOIN items i USING (order_id) JOIN products p ON p.id = i.product_id
+WHERE i.status IN ('Complete', 'Returned') AND p.category = '{S.CATEGORY}'
+GROUP BY 1, 2
+"""

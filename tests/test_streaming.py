@@ -15,8 +15,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import assert_same_rows
-from shopaudit.plans import quality, site
+from shopaudit.functions import measures as M
+from shopaudit.operators.sales import settled_items
+from shopaudit.params import DEFAULT_SCOPE
+from shopaudit.plans import quality, site, streams
+from shopaudit.sources.tables import Shop
+from shopaudit.streaming.corrections import CorrectionStream
 from shopaudit.streaming.events import EventStream
 from shopaudit.streaming.orders import OrderFeedStream
 
@@ -211,3 +218,21 @@ def test_carts_do_not_depend_on_batches(spark, sf001, duck):
     rows = job.abandoned_carts().collect()
     assert any(r.product_id for r in rows)
     assert_same_rows(rows, duck.execute(STREAM_ABANDONED_CARTS_SQL).fetchall())
+
+
+def test_corrections_do_not_depend_on_batches_and_keep_the_scorecard_whole(spark, sf001, duck):
+    """Parts of the feed come out of order, with a stop between; copies may come before originals."""
+    base, root = tempfile.mkdtemp(prefix="corrections-"), tempfile.mkdtemp(prefix="correction-stream-")
+    for t in OTHER_TABLES:
+        shutil.copy(os.path.join(sf001, f"{t}.parquet"), base)
+    parts = _split_feed(sf001, "order_updates", "changed_at", 3, base)
+    for released in (parts[2:], parts[:2]):
+        _release(released, base, "order_updates")
+        job = CorrectionStream(spark, base, root, DEFAULT_SCOPE, files_per_batch=1)
+        job.run()
+        shop = Shop.load(spark, base).replacing(orders=quality.orders_snapshot_merge(spark, base))
+        full = settled_items(shop, DEFAULT_SCOPE).groupBy(F.date_format("delivered_at", "yyyy-MM")).agg(*M.sales_sums())
+        columns = ["period", "items", "returned", "revenue", "margin", "priced"]
+        assert_same_rows(job.monthly_sums().select(*columns).collect(), full.collect())
+    got = job.ledger().select("arrived_on", "period", "items_in", "items_out", "returned", "revenue", "margin")
+    assert_same_rows(got.collect(), duck.execute(streams.STREAM_SCORECARD_CORRECTIONS_SQL).fetchall())
