@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopaudit.session import scratch_path
+
 
 def longest_runs(df: DataFrame, key: str, t: str, ok: str) -> DataFrame:
     """Longest run of consecutive integer ``t`` values where ``ok`` holds, per ``key``.
@@ -62,6 +64,24 @@ def numbered_within(df: DataFrame, key: str, ts: str, tie: str, out: str) -> Dat
     return joined.select(*df.columns, (F.col("_before") + F.col("_within")).alias(out))
 
 
+def numbered(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Number all rows 1, 2, ... in ``order`` (which must end in a unique key) without one task
+    sorting them all.
+
+    The rows are written in sorted ranges.  A row's id then holds its range and its place there,
+    and the sizes of the ranges before, one row each, complete the number.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "numbered")
+    place = F.monotonically_increasing_id()         # the range in the upper bits, the place in the lower 33
+    df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1
+    return rows.join(F.broadcast(sizes), "_range").select(*df.columns, number.alias(out))
+
+
 def sort_small(df: DataFrame, *order) -> DataFrame:
     """Sort a result whose size is bounded by months x segments, in one partition.
 
