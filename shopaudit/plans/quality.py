@@ -71,6 +71,10 @@ def input_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.quality_report(Shop.load(spark, base_dir))
 
 
+def write_input_quality_report(spark: SparkSession, base_dir: str, path: str) -> None:
+    input_quality_report(spark, base_dir).write.mode("overwrite").parquet(path)
+
+
 INPUT_QUALITY_REPORT_SQL = """
 WITH odd AS (SELECT 'x')
 SELECT 'products' AS table_name, count(*) AS rows, count(DISTINCT id) AS distinct_keys,

@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw tables.
+"""Declared schemas of the seven raw tables.
 
 Timestamps are wall-clock values without zone that hold UTC, so they are
 ``TimestampNTZType``; money is ``DECIMAL(18,2)``.
@@ -60,6 +60,7 @@ SCHEMAS = {
     "shop_orders": SHOP_ORDERS,
     "order_items": ORDER_ITEMS,
     "web_events": WEB_EVENTS,
+    "app_events": WEB_EVENTS,
     "order_updates": ORDER_UPDATES,
 }
 

@@ -144,6 +144,11 @@ class Shop:
         """Site events as delivered, re-delivered copies included."""
         return self.table("web_events")
 
+    @cached_property
+    def raw_app_events(self) -> DataFrame:
+        """Events of the mobile app as delivered, re-delivered copies included."""
+        return self.table("app_events")
+
     @cached_property
     def updates(self) -> DataFrame:
         return self.table("order_updates")

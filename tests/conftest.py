@@ -14,7 +14,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("products", "users", "shop_orders", "order_items", "web_events", "order_updates")
+TABLES = ("products", "users", "shop_orders", "order_items", "web_events", "app_events", "order_updates")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
