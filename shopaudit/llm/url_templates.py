@@ -1,17 +1,21 @@
 """Web addresses judged by rules, and by what rules say about similar addresses.
 
 Rules name a host and the start of a path.  Addresses that no rule fits are judged by the
-template that they share with addresses that rules do judge:
-
-1. Per host, a path's variable segments (numbers, dates, identifiers) become wildcards, and
-   so does a last segment that takes many rare values in one place.
-2. The branches under one parent form a tree.  A branch whose share of blocked addresses does
-   not differ from its parent's beyond chance is merged into it.
-3. A template's purity is its share of blocked addresses, smoothed towards one half, so a few
-   examples can't condemn it and none never does.  Pure templates are rejected.
-
-Everything is a DataFrame expression.  Statistics are counted before they are shuffled, and a
-host with most of the pages only has as many rows as templates.
+template that they share with others.  Templates form a tree for each host, grown from the host
+down, one path segment at a time:
+
+1. Variable segments (numbers, dates, identifiers) are wildcards.
+2. The branches below a template are compared.  If there are many and each is rare, or if their
+   shares of blocked addresses differ from the template's by no more than chance, they are merged
+   into one wildcard branch.  What lies below them is merged with them.
+3. A template's purity is its share of blocked addresses.  Addresses without a rule, and a small
+   constant, count as much as the purity of the template above, so a few examples can't condemn a
+   template, and neither can rules that cover only a small part of it.  Above the hosts stands one
+   half.  A branch with all of its template's addresses has the same purity.  Templates of high
+   purity are rejected.
+
+Everything is a DataFrame expression.  Addresses are counted before they are shuffled, and a
+host with most of the pages only has as many rows as different addresses without their numbers.
 """
 
 from __future__ import annotations
@@ -22,9 +26,10 @@ from pyspark.sql import functions as F
 from shopaudit.llm.staging import staged
 
 REJECT = 0.9            # purity from which a template is rejected
-DOUBT = 2.0             # weight of the even prior, in addresses
+DOUBT = 2.0             # weight of the template above, in addresses
 MANY = 20               # branches that make a place variable, if each is rare
 RARE = 5
+LEVELS = 8              # segments that are generalised; those after them follow their branch
 CHANCE = 2.0            # standard errors within which branches count as alike
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
@@ -50,6 +55,47 @@ def rule_of(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+COUNTS = ("pages", "judged", "blocked")
+
+
+def _purity(above: Column) -> Column:
+    open_weight = F.col("pages") - F.col("judged") + DOUBT
+    return (F.col("blocked") + open_weight * above) / (F.col("judged") + open_weight)
+
+
+def _sums() -> list[Column]:
+    return [F.sum(c).alias(c) for c in COUNTS]
+
+
+def grow_templates(addresses: DataFrame) -> DataFrame:
+    """``(host, places, template, purity)`` for addresses counted by host and path segments."""
+    everyone = addresses.agg(*_sums()).where("pages > 0").select(_purity(F.lit(0.5)).alias("above"))
+    hosts = addresses.groupBy("host").agg(*_sums()).crossJoin(F.broadcast(everyone)).select(      # one row of totals
+        "host", _purity(F.col("above")).alias("purity"), F.col("pages").alias("size"))
+    grown = staged(addresses.join(hosts, "host").withColumn("template", F.col("host")), "url-hosts")
+    deepest = addresses.agg(F.max(F.size("places"))).first()[0] or 0
+    for level in range(min(deepest, LEVELS)):
+        grown = grown.withColumn("branch", F.get("places", F.lit(level)))
+        branches = grown.where("branch IS NOT NULL").groupBy("template", "branch").agg(
+            F.first("purity").alias("above"), F.first("size").alias("size"), *_sums())
+        whole = branches.groupBy("template").agg(
+            F.count("*").alias("branches"), *[F.sum(c).alias(f"all_{c}") for c in COUNTS])
+        share = F.col("all_blocked") / F.greatest("all_judged", F.lit(1))
+        spread = F.sqrt(share * (1 - share) / F.greatest("judged", F.lit(1)))
+        alike = (F.col("judged") > 0) & (F.abs(F.col("blocked") / F.greatest("judged", F.lit(1)) - share) <= CHANCE * spread)
+        many = (F.col("branches") >= MANY) & (F.col("all_pages") < RARE * F.col("branches"))
+        name = F.when(alike | many, "*").otherwise(F.col("branch"))
+        merged = staged(branches.join(whole, "template").withColumn("next", F.concat_ws("/", "template", name)), "url-branches")
+        below = merged.groupBy("next").agg(F.first("above").alias("above"), F.first("size").alias("size"), *_sums()).select(
+            "next", F.when(F.col("pages") == F.col("size"), F.col("above")).otherwise(_purity(F.col("above"))).alias("next_purity"),
+            F.col("pages").alias("next_size"))
+        steps = merged.select("template", "branch", "next").join(below, "next")
+        grown = staged(grown.join(steps, ["template", "branch"], "left").select(
+            "host", "places", *COUNTS, F.coalesce("next", "template").alias("template"),
+            F.coalesce("next_purity", "purity").alias("purity"), F.coalesce("next_size", "size").alias("size")), "url-templates")
+    return grown.select("host", "places", "template", "purity")
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
                url_col: str = "url") -> DataFrame:
     """``(page_id, host, path, rule, verdict, template, purity)``, one row per page.
@@ -61,36 +107,17 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     verdict = F.lit(None).cast("string")
     for rule, says in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(says)).otherwise(verdict)
-    segments = F.split(F.regexp_replace("path", r"^/+|/+$", ""), "/+")
+    trimmed = F.regexp_replace("path", r"^/+|/+$", "")
+    segments = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "/+"))
     pages = (pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
                           path_of(F.col(url_col)).alias("path"))
              .withColumn("rule", rule_of(F.col("host"), F.col("path"), rules))
              .withColumn("ruled", verdict)
-             .withColumn("places", F.transform(segments, lambda s: F.when(s.rlike(_VARIABLE), "*").otherwise(s)))
-             .withColumn("parent", F.array_join(F.slice("places", 1, F.size("places") - 1), "/"))
-             .withColumn("leaf", F.element_at("places", -1)).drop("places"))
-    counts = [F.sum(c).alias(c) for c in ("pages", "judged", "blocked")]
-    leaves = staged(pages.groupBy("host", "parent", "leaf").agg(
+             .withColumn("places", F.transform(segments, lambda s: F.when(s.rlike(_VARIABLE), "*").otherwise(s))))
+    addresses = staged(pages.groupBy("host", "places").agg(
         F.count(F.lit(1)).alias("pages"), F.count("ruled").alias("judged"),
-        F.count_if(F.col("ruled") == "block").alias("blocked")), "url-leaves")
-    parents = staged(leaves.groupBy("host", "parent").agg(F.count(F.lit(1)).alias("branches"), *counts)
-                     .select("host", "parent", "branches", *(F.col(c).alias(f"all_{c}") for c in ("pages", "judged", "blocked"))),
-                     "url-parents")
-    share = F.col("all_blocked") / F.greatest("all_judged", F.lit(1))
-    spread = F.sqrt(share * (1 - share) / F.greatest("judged", F.lit(1)))
-    alike = (F.col("judged") > 0) & (F.abs(F.col("blocked") / F.greatest("judged", F.lit(1)) - share) <= CHANCE * spread)
-    variable = (F.col("branches") >= MANY) & (F.col("all_pages") < RARE * F.col("branches"))
-    merged = leaves.join(parents, ["host", "parent"]).select(
-        "host", "parent", "leaf", F.when(alike | variable, "*").otherwise(F.col("leaf")).alias("branch"),
-        "pages", "judged", "blocked")
-    merged = staged(merged, "url-branches")
-    purity = (F.col("blocked") + DOUBT / 2) / (F.col("judged") + DOUBT)
-    branches = staged(merged.groupBy("host", "parent", "branch").agg(*counts)
-                      .select("host", "parent", "branch", purity.alias("purity")), "url-purity")
-    templates = staged(merged.select("host", "parent", "leaf", "branch").join(branches, ["host", "parent", "branch"]),
-                       "url-templates")
-    return pages.join(templates, ["host", "parent", "leaf"]).select(
+        F.count_if(F.col("ruled") == "block").alias("blocked")), "url-addresses")
+    return pages.join(grow_templates(addresses), ["host", "places"]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("purity") >= REJECT, "block").otherwise("allow")).alias("verdict"),
-        F.concat_ws("/", F.col("host"), F.when(F.col("parent") != "", F.col("parent")), "branch").alias("template"),
-        "purity")
+        "template", "purity")

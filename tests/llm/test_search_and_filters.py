@@ -97,6 +97,61 @@ def test_rules_pick_the_longest_fit_on_hosts_and_subdomains(spark):
     assert url_templates.judge_urls(pages.limit(0), RULES).isEmpty()
 
 
+def plain_templates(urls: list[str], rules: dict[str, str]) -> dict[str, tuple[str, float]]:
+    """Each address's template and purity, by a tree of Python lists."""
+    def purity(rows, above):
+        judged = [r[2] for r in rows if r[2]]
+        weight = len(rows) - len(judged) + 2
+        return (judged.count("block") + weight * above) / (len(judged) + weight)
+
+    def grow(rows, level, name, value):
+        branches = {}
+        for row in rows:
+            if level < len(row[1]):
+                branches.setdefault(row[1][level], []).append(row)
+            else:
+                found[row[0]] = name, value
+        judged = [r[2] for b in branches.values() for r in b if r[2]]
+        share, merged = judged.count("block") / max(1, len(judged)), {}
+        many = len(branches) >= 20 and sum(map(len, branches.values())) < 5 * len(branches)
+        for segment, own in branches.items():
+            said = [r[2] for r in own if r[2]]
+            alike = said and abs(said.count("block") / len(said) - share) <= 2 * (share * (1 - share) / len(said)) ** 0.5
+            merged.setdefault("*" if many or alike else segment, []).extend(own)
+        for segment, own in merged.items():
+            grow(own, level + 1, f"{name}/{segment}", value if len(own) == len(rows) else purity(own, value))
+
+    found, hosts, rows = {}, {}, []
+    for url in urls:
+        host, _, path = url.removeprefix("http://").partition("/")
+        fits = [r for r in rules if (host + "/" + path).startswith(r)]
+        places = ["*" if any(c.isdigit() for c in s) else s for s in path.split("/") if s]
+        rows.append((url, places, rules[max(fits, key=len)] if fits else None))
+        hosts.setdefault(host, []).append(rows[-1])
+    for host, own in hosts.items():
+        grow(own, 0, host, purity(own, purity(rows, 0.5)))
+    return found
+
+
+def test_addresses_without_a_rule_are_judged_by_their_templates(spark):
+    """Made-up hosts: on one nearly all users' pages are blocked, on another only a few pages."""
+    urls = [f"http://bad.test/u/{w}/offer/{i}" for i in range(4) for w in ("ann", "bob", "cy", "di", "ed", "flo", "gus", "hal", "ida", "jo")]
+    urls += ["http://bad.test/u/new/offer/1", "http://bad.test", "http://good.test/a/1", "http://good.test/a/2", "http://good.test/b/x/3"]
+    urls += [f"http://many.test/{chr(97 + i)}{chr(98 + i)}/end" for i in range(24)]
+    rules = {f"bad.test/u/{w}": "block" for w in ("ann", "bob", "cy", "di", "ed", "flo", "gus", "hal", "ida", "jo")}
+    rules |= {"good.test/a/1": "block", "many.test/ab/": "allow"}
+    want = plain_templates(urls, rules)
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").repartition(3)
+    got = url_templates.judge_urls(pages, rules).collect()
+    assert len(got) == len(urls)
+    for row in got:
+        template, purity = want[urls[row.page_id]]
+        assert row.template == template and abs(row.purity - purity) < 1e-12
+    verdicts = {urls[r.page_id]: r.verdict for r in got}
+    assert verdicts["http://bad.test/u/new/offer/1"] == "block"
+    assert verdicts["http://good.test/a/2"] == verdicts["http://many.test/bc/end"] == "allow"
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     good = [(i, prose(i, 80 + i % 90)) for i in range(300)]
     bad = [(1000 + i, " | ".join(prose(i, 1) for _ in range(60))) for i in range(150)]
