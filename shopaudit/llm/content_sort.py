@@ -5,8 +5,9 @@
    which keeps the samples small however long the texts are.
 2. Each range is sorted by whole text, on disk where it doesn't fit into memory, and every
    row is compared in full with its neighbour.  Equal neighbours form a run.
-3. The slice number splits a text that fills much of the corpus over many ranges.  Its runs,
-   one per slice, are brought together by their digest; only digests and counts move.
+3. The copies of a text are one run, unless they are more than an even share of a task.  Such
+   texts are counted first, and the slice number deals them out over many ranges.  Their runs, one
+   per slice, are brought together by their digest; only digests and counts move.
 
 Everything is a DataFrame expression; no text passes through Python.
 """
@@ -19,6 +20,28 @@ from pyspark.sql import functions as F
 from shopaudit.llm.staging import id_and_text, staged
 
 
+def sorted_runs(plain: DataFrame) -> DataFrame:
+    """``(doc_id, slice, new, digest)``: every row with its text's digest; ``new`` is 1 where a run
+    of equal texts begins."""
+    slices = int(plain.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = plain.select("doc_id", "text", F.substring("text", 1, 16).alias("start"), F.xxhash64("text").alias("hash"))
+    share = plain.count() / slices
+    frequent = keyed.groupBy("hash").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > share)
+    hot = [r["hash"] for r in frequent.collect()]         # fewer than there are slices
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("int")
+    within = Window.partitionBy("start", "hash", "slice").orderBy("text")
+    return staged(
+        keyed.withColumn("slice", F.when(F.col("hash").isin(hot), number).otherwise(0))
+        .repartitionByRange("start", "hash", "slice")
+        .withColumn("new", (~F.col("text").eqNullSafe(F.lag("text").over(within))).cast("int"))
+        # A neighbour's digest is taken over: only the first text of a run is hashed.
+        .withColumn("digest", F.when(F.col("new") == 1, F.sha2("text", 256)))
+        .select("doc_id", "slice", "new",
+                F.last("digest", ignorenulls=True).over(
+                    within.rowsBetween(Window.unboundedPreceding, 0)).alias("digest")),
+        "content-runs")
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      keep: str = "largest") -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)``, one row per document.
@@ -29,21 +52,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     is the id that stays.  An empty table gives no rows.
     """
     best = {"largest": F.max, "smallest": F.min}[keep]
-    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = id_and_text(docs, id_col, text_col).select(
-        "doc_id", "text", F.substring("text", 1, 16).alias("start"),
-        F.xxhash64("text").alias("hash"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("int").alias("slice"))
-    within = Window.partitionBy("start", "hash", "slice").orderBy("text")
-    runs = staged(
-        keyed.repartitionByRange("start", "hash", "slice")
-        .withColumn("new", (~F.col("text").eqNullSafe(F.lag("text").over(within))).cast("int"))
-        # A neighbour's digest is taken over: only the first text of a run is hashed.
-        .withColumn("digest", F.when(F.col("new") == 1, F.sha2("text", 256)))
-        .select("doc_id", "slice",
-                F.last("digest", ignorenulls=True).over(
-                    within.rowsBetween(Window.unboundedPreceding, 0)).alias("digest")),
-        "content-runs")
+    runs = sorted_runs(id_and_text(docs, id_col, text_col))
     parts = runs.groupBy("digest", "slice").agg(best("doc_id").alias("best"),
                                                 F.count(F.lit(1)).alias("rows"))
     group = Window.partitionBy("digest")        # at most one row per slice

@@ -29,25 +29,42 @@ from shopaudit.operators.graph import contract_links
 
 SEED = 42
 GROUP_HASHES = 200_000
-
-
-def shingle_hashes(text: str, words: int) -> list[int]:
-    """XXH64 of each run of words, lower-cased in A-Z and joined by single spaces."""
-    found = text.encode().lower().split()
-    if not found:
-        return []
-    line = b" ".join(found)
-    if len(found) <= words:
-        return [xxhash.xxh64_intdigest(line, SEED)]
-    ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) + 1)
-    starts = [0, *ends[:-words].tolist()]
-    digest = xxhash.xxh64_intdigest
-    return [digest(line[a:b], SEED) for a, b in zip(starts, (ends[words - 1:] - 1).tolist())]
+PIECE_CHARS = 1 << 20       # characters of a long text that are cut into words at once
+
+
+def word_lists(text: str) -> Iterator[list[bytes]]:
+    """The words of a text, lower-cased in A-Z, as one list for each piece of it."""
+    rest = b""
+    for at in range(0, len(text), PIECE_CHARS):
+        piece = rest + text[at:at + PIECE_CHARS].encode().lower()
+        words, rest = piece.split(), b""
+        if words and piece[-1] not in b" \t\n\v\f\r" and at + PIECE_CHARS < len(text):
+            rest = words.pop()      # goes on in the next piece
+        yield words
+
+
+def shingle_hashes(text: str, words: int) -> Iterator[list[int]]:
+    """XXH64 of each run of words, joined by single spaces; a shorter text is one run."""
+    digest, open_words, whole = xxhash.xxh64_intdigest, [], True
+    for found in word_lists(text):
+        found = open_words + found
+        if len(found) >= words:
+            line = b" ".join(found)
+            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) + 1)
+            starts = [0, *ends[:-words].tolist()]
+            yield [digest(line[a:b], SEED) for a, b in zip(starts, (ends[words - 1:] - 1).tolist())]
+            found, whole = found[len(found) - words + 1:], False
+        open_words = found
+    if whole and open_words:
+        yield [digest(b" ".join(open_words), SEED)]
 
 
 def fingerprints(texts: list[str], words: int) -> np.ndarray:
-    """A bit is 1 where more than half of a text's shingle hashes have it; no words: zero."""
-    out = np.zeros(len(texts), np.uint64)
+    """A bit is 1 where more than half of a text's shingle hashes have it; no words: zero.
+
+    Bits are counted for a bounded number of hashes at a time, within a long text too.
+    """
+    ones, sizes = np.zeros((len(texts), 64), np.int64), np.zeros((len(texts), 1), np.int64)
     hashes: list[int] = []
     rows: list[int] = []
     starts: list[int] = []
@@ -56,20 +73,19 @@ def fingerprints(texts: list[str], words: int) -> np.ndarray:
         if rows:
             bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8),
                                  axis=1, bitorder="little")
-            ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
-            sizes = np.diff([*starts, len(hashes)])[:, None]
-            out[rows] = np.packbits(2 * ones > sizes, axis=1, bitorder="little").view("<u8")[:, 0]
+            np.add.at(ones, rows, np.add.reduceat(bits, starts, axis=0, dtype=np.int64))
+            np.add.at(sizes[:, 0], rows, np.diff([*starts, len(hashes)]))
 
     for row, text in enumerate(texts):
-        if found := shingle_hashes(text, words):
+        for found in shingle_hashes(text, words):
             rows.append(row)
             starts.append(len(hashes))
             hashes += found
-        if len(hashes) > GROUP_HASHES:
-            settle()
-            hashes, rows, starts = [], [], []
+            if len(hashes) > GROUP_HASHES:
+                settle()
+                hashes, rows, starts = [], [], []
     settle()
-    return out
+    return np.packbits(2 * ones > sizes, axis=1, bitorder="little").view("<u8")[:, 0]
 
 
 def links_in_list(members: list[tuple[int, int]], max_bits: int) -> Iterator[tuple[int, int]]:

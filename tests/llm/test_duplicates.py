@@ -141,3 +141,20 @@ def test_odd_texts_pass_through_unchanged(spark):
     rows = [(i, t) for i, t in enumerate(ODD_TEXTS) if t not in ("word." * 3000,)] + [(3, "\n\n"), (None, "no id")]
     got = sentence_spans.drop_repeated_spans(documents(spark, rows)).collect()
     assert sorted((r.doc_id or -1, r.text or "") for r in got) == sorted((i or -1, t or "") for i, t in rows)
+
+
+def test_copies_of_an_ordinary_text_are_neighbours(spark):
+    """Only the text with half of all rows is dealt out over slices."""
+    texts = [prose(i % 60, 30) for i in range(180)] + ["the same"] * 200
+    runs = content_sort.sorted_runs(documents(spark, list(enumerate(texts))).select("doc_id", "text")).collect()
+    ordinary = [r for r in runs if r.doc_id < 180]
+    assert sum(r.new for r in ordinary) == len({r.digest for r in ordinary}) == 60
+    assert sum(r.new for r in runs if r.doc_id >= 180) == len({r.slice for r in runs if r.doc_id >= 180}) > 1
+
+
+def test_fingerprints_do_not_depend_on_pieces(monkeypatch):
+    texts = [*(t or "" for t in ODD_TEXTS), prose(5, 700), "one two", "one two three"]
+    want = simhash_positions.fingerprints(texts, 3)
+    monkeypatch.setattr(simhash_positions, "PIECE_CHARS", 37)
+    monkeypatch.setattr(simhash_positions, "GROUP_HASHES", 20)
+    assert (simhash_positions.fingerprints(texts, 3) == want).all()
