@@ -29,10 +29,11 @@ def sorted_runs(plain: DataFrame) -> DataFrame:
     frequent = keyed.groupBy("hash").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > share)
     hot = [r["hash"] for r in frequent.collect()]         # fewer than there are slices
     number = F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("int")
-    within = Window.partitionBy("start", "hash", "slice").orderBy("text")
+    keys = ["start", "hash", "slice"] if hot else ["start", "hash"]
+    within = Window.partitionBy(*keys).orderBy("text")
     return staged(
         keyed.withColumn("slice", F.when(F.col("hash").isin(hot), number).otherwise(0))
-        .repartitionByRange("start", "hash", "slice")
+        .repartitionByRange(*keys)
         .withColumn("new", (~F.col("text").eqNullSafe(F.lag("text").over(within))).cast("int"))
         # A neighbour's digest is taken over: only the first text of a run is hashed.
         .withColumn("digest", F.when(F.col("new") == 1, F.sha2("text", 256)))
