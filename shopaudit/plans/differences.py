@@ -11,6 +11,7 @@ from shopaudit.operators.sales import USER_ATTRIBUTES, settled_items
 from shopaudit.params import DEFAULT_SCOPE, AuditScope
 from shopaudit.plans import _sql as S
 from shopaudit.plans.returns import price_kind
+from shopaudit.session import storage_root
 from shopaudit.sources.tables import Shop
 
 
@@ -88,9 +89,11 @@ def brasil_low_return_drivers(spark: SparkSession, base_dir: str, scope: AuditSc
                   F.count_if(F.col("focus") & F.col("is_returned")).alias("returned_focus"),
                   F.count_if(~F.col("focus")).alias("items_other"),
                   F.count_if(~F.col("focus") & F.col("is_returned")).alias("returned_other")))
-    market = Window.partitionBy("dimension")        # at most one row per product of the category
-    g = groups.withColumns({f"all_{p}": F.sum(f"items_{p}").over(market) for p in ("focus", "other")})
-    return g.select(
+    storage_root(spark)
+    groups = groups.checkpoint()                    # read twice
+    # Every dimension holds all items, so the totals of the smallest one serve for all.
+    totals = groups.where("dimension = 'price_kind'").agg(*[F.sum(f"items_{p}").alias(f"all_{p}") for p in ("focus", "other")])
+    return groups.crossJoin(F.broadcast(totals)).select(
         "dimension", "value", "items_focus", "returned_focus", "items_other", "returned_other",
         r2(pct("items_focus", "all_focus")).alias("share_focus_pct"),
         r2(pct("items_other", "all_other")).alias("share_other_pct"),
