@@ -6,9 +6,9 @@ these bitmaps, all rows of a block at once, which gives the scores in the same s
 The best rows are then selected from the most significant slice downward.  Rows that tie at
 the boundary are settled by their id.
 
-Every query meets every block.  Blocks and groups of queries have a fixed size, so a task
-holds one of each whatever the size of the table, and only ``k`` rows per query and block
-leave it.
+The index is built once and stored, one row for each component of a block.  Every query
+meets every block.  Blocks and groups of queries have a fixed size, so a task holds one of
+each whatever the size of the table, and only ``k`` rows per query and block leave it.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from shopaudit.llm.staging import staged
 BLOCK_ROWS = 16_384
 GROUP_QUERIES = 1_024
 PAIRS = "query_id long, vec_id long, score long"
+INDEX = "block int, component int, least long, digits int, bitmaps binary"
+IDS = -1            # the component under which a block's row ids stand
 
 
 def _matrix(values: pa.ChunkedArray) -> np.ndarray:
@@ -103,15 +105,28 @@ def select_top(sums: list[np.ndarray], allowed: np.ndarray, k: int) -> np.ndarra
     return np.concatenate([sure, _rows(open_rows)[:k - len(sure)]])
 
 
-def _score(key: tuple, block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+def index_block(key: tuple, block: pa.Table) -> pa.Table:
+    """The stored form of a block: its ids in ascending order, and each component's bitmaps."""
+    ids = block.column("vec_id").to_numpy()
+    order = np.argsort(ids, kind="stable")
+    slices, least = slices_of(_matrix(block.column("values"))[order])
+    stored = [ids[order].astype("<i8").tobytes(), *(component.astype("<u8").tobytes() for component in slices)]
+    rows = len(stored)
+    return pa.table([pa.array([key[0].as_py()] * rows, pa.int32()), pa.array(range(IDS, rows + IDS), pa.int32()),
+                     pa.array([least] * rows, pa.int64()), pa.array([slices.shape[1]] * rows, pa.int32()),
+                     pa.array(stored, pa.binary())], names=["block", "component", "least", "digits", "bitmaps"])
+
+
+def _score(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     found: list[tuple[int, int, int]] = []
     if block.num_rows and queries.num_rows:
-        order = np.argsort(block.column("vec_id").to_numpy(), kind="stable")
-        ids = block.column("vec_id").to_numpy()[order]
-        rows, asked = _matrix(block.column("values")), _matrix(queries.column("values"))
-        width = max(rows.shape[1], asked.shape[1])
-        rows, asked = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (rows[order], asked))
-        slices, least = slices_of(rows)
+        first, *components = block.sort_by("component").to_pylist()
+        ids, least = np.frombuffer(first["bitmaps"], "<i8"), first["least"]
+        slices = np.frombuffer(b"".join(c["bitmaps"] for c in components), "<u8").reshape(
+            len(components), first["digits"], -(-len(ids) // 64))
+        # Where one side is shorter, its missing components are zero and add nothing.
+        asked = _matrix(queries.column("values"))[:, :len(slices)]
+        asked = np.pad(asked, ((0, 0), (0, len(slices) - asked.shape[1])))
         everyone = np.packbits(np.arange(-(-len(ids) // 64) * 64) < len(ids), bitorder="little").view("<u8")
         for query_id, query in zip(queries.column("vec_id").to_pylist(), asked):
             allowed = everyone.copy()
@@ -149,13 +164,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
     total, asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     blocks, groups = max(1, math.ceil(total / BLOCK_ROWS)), max(1, math.ceil(asking / GROUP_QUERIES))
     spread = F.xxhash64("vec_id", "values")
-    indexed = rows.select("vec_id", "values", F.pmod(spread, F.lit(blocks)).cast("int").alias("block"),
-                          F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    index = staged(rows.select(F.pmod(spread, F.lit(blocks)).cast("int").alias("block"), "vec_id", "values")
+                   .groupBy("block").applyInArrow(index_block, INDEX), "bit-sliced-index")
+    indexed = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     queries = rows.where("asks").select("vec_id", "values", F.pmod(spread, F.lit(groups)).cast("int").alias("group"),
                                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
-    def score(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        return _score(key, left, right, k)
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _score(left, right, k)
 
     found = (indexed.groupBy("block", "group").cogroup(queries.groupBy("block", "group"))
              .applyInArrow(score, PAIRS))

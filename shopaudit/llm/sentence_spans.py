@@ -4,10 +4,10 @@ Every run of several consecutive sentences is hashed, and equal hashes are broug
 over the whole corpus.  The first occurrence of a run (smallest document id, then position)
 stays; a sentence is removed when any later occurrence covers it.
 
-Passages are often pasted into the middle of other text, so sentence ends must not depend on
-what stands before.  A sentence ends at a full stop, question or exclamation mark, at a line
-break, and before a capitalised word.  Long sentences are cut further after words chosen by
-their own hash, which gives the same pieces wherever the passage stands.
+A sentence ends at a full stop, question or exclamation mark and at a line break.  Passages are
+often pasted into the middle of other text, and some text has no sentence ends, so long
+sentences are cut after words chosen by their own hash, which gives the same pieces wherever the
+passage stands.
 
 Chinese, Japanese, Thai and some other scripts put no space between words, nor after a full
 stop.  Such text is cut after characters chosen by hash, and its words are counted by characters.
@@ -30,9 +30,8 @@ from shopaudit.llm.staging import id_and_text, staged
 
 RUN = 3             # sentences in a run
 RUN_WORDS = 10      # shorter runs repeat by chance, so they go on to further sentences
-LONG_WORDS = 12     # longer sentences are cut further
-_CAPITAL = "A-ZÀ-ÖØ-ÞΑ-ΩА-Я"
-_GAP = re.compile(rf"\s*\n\s*|(?<=[.!?…。！？])\s+|\s+(?=[{_CAPITAL}][^{_CAPITAL}\s])")
+LONG_WORDS = 24     # longer sentences are cut further
+_GAP = re.compile(r"\s*\n\s*|(?<=[.!?…。！？])\s+")
 _SPACE = re.compile(r"\s+")
 # The same, and the end of a sentence that no space follows; closing quotes stay with it.
 _WIDE_STOP = re.compile("[。！？｡]")
