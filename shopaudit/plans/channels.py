@@ -79,7 +79,12 @@ def last_touch_channel_returns(spark: SparkSession, base_dir: str, scope: AuditS
               .groupBy("order_id", "user_id", "order_created_at", "delivered_at",
                        F.col("traffic_source").alias("signup_source"))
               .agg(M.items(), M.returned(), M.revenue()))
-    events = unique_events(shop, "user_id", "created_at", "sequence_number", "traffic_source").drop("ingested_at")
+    # Only visits between the first order (less the days before it) and the last one are read.
+    first, last = (shop.orders.where(in_window("delivered_at", scope.start, scope.end))
+                   .agg(F.to_date(F.min("created_at")), F.to_date(F.max("created_at"))).first())
+    seen = AuditScope(start=(first or scope.start) - dt.timedelta(days=days), end=last or scope.end)
+    events = (unique_events(shop, "user_id", "created_at", "sequence_number", "traffic_source", scope=seen)
+              .drop("ingested_at"))
     g = (last_touches(orders, events, days)
          .groupBy(F.year("delivered_at").alias("year"), F.month("delivered_at").alias("month"),
                   F.col("touch.traffic_source").alias("touch_source"))

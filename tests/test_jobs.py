@@ -45,7 +45,8 @@ def test_audit_run_writes_resumes_and_follows_its_parameters(spark, sf001):
 def test_return_risk_beats_the_base_rate_on_held_out_items(spark, sf001):
     """Log loss of the model on the later, held-out months is no worse than that of the
     training months' base rate (a constant forecast)."""
-    scored = models.return_risk_model(spark, sf001).collect()
+    everything = models.return_risk_model(spark, sf001).collect()
+    scored = [r for r in everything if r.is_returned is not None]
     assert scored
     feats = models.item_risk_features(models.Shop.load(spark, sf001), models.DEFAULT_SCOPE)
     train_rate = feats.where("delivered_at < timestamp_ntz'2026-01-01 00:00:00'").agg({"label": "avg"}).first()[0]
@@ -57,6 +58,15 @@ def test_return_risk_beats_the_base_rate_on_held_out_items(spark, sf001):
     assert model_loss <= base_loss * 1.02
 
 
+def test_return_risk_scores_every_item_on_its_way(spark, duck, sf001):
+    new = [r for r in models.return_risk_model(spark, sf001).collect() if r.is_returned is None]
+    want = duck.execute("""SELECT DISTINCT i.id FROM order_items i JOIN shop_orders o USING (order_id)
+        JOIN products p ON p.id = i.product_id WHERE i.status IN ('Processing', 'Shipped')
+        AND o.created_at >= DATE '2025-01-01' AND o.created_at < DATE '2026-03-01'""").fetchall()
+    assert want and sorted(r.item_id for r in new) == sorted(i for i, in want)
+    assert all(0 < r.return_probability < 1 for r in new)
+
+
 def test_segments_cover_known_customers(spark, duck, sf001):
     rows = models.customer_segments_kmeans(spark, sf001).collect()
     n, = duck.execute("""
