@@ -3,7 +3,7 @@
 A document's tokens are cut into as many full sequences as fit and the rest into pieces
 whose lengths are the powers of two in its binary form.  Every piece is a sequence of its
 own, so no sequence crosses documents and none needs padding.  Sequences of equal length
-form a bucket; batches are drawn from one bucket at a time.
+form a bucket, stored in a folder of its own; batches are drawn from one bucket at a time.
 
 Cutting needs nothing from other documents, so packing is a single pass without a shuffle.
 """
@@ -15,7 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopaudit.llm.encoding import encoder
 from shopaudit.llm.staging import id_and_text
@@ -73,3 +74,13 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW)], schema=_ARROW)
+
+
+def write_buckets(pieces: DataFrame, path: str) -> None:
+    """Store the pieces that ``pack`` gave, each length in its own folder below ``path``."""
+    pieces.write.partitionBy("length").parquet(path)
+
+
+def read_bucket(spark: SparkSession, path: str, length: int) -> DataFrame:
+    """The stored pieces of one length; no other bucket is read."""
+    return spark.read.parquet(path).where(F.col("length") == length)
