@@ -19,7 +19,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopaudit.params import AuditScope
-from shopaudit.plans import markets, returns, scorecards, segments, site
+from shopaudit.plans import customers, markets, returns, scorecards, segments, site
 
 SCOPE = AuditScope(category="H", start=dt.date(2025, 1, 1), end=dt.date(2025, 2, 28))
 
@@ -161,3 +161,62 @@ def test_lead_time_days(spark, shop_dir):
     assert rows(site.monthly_lead_time(spark, shop_dir, SCOPE)) in (
         [(2025, 1, 2, 1.0, 1.5), (2025, 2, 3, 2.0, 2.0)],
         [(2025, 2, 3, 2.0, 2.0), (2025, 1, 2, 1.0, 1.5)])
+
+
+def by_text(df):
+    return sorted(rows(df), key=str)
+
+
+def test_volume_without_profit_flags_large_segments_below_the_overall_margin(spark, shop_dir):
+    # At a return-cost rate of 2 the one return costs 110 overall: (130 - 110) / 330 = 6.06 %.
+    costly = AuditScope(category="H", start=SCOPE.start, end=SCOPE.end, return_cost_rate=2.0)
+    found = {r[:2]: r[2:] for r in rows(segments.volume_without_profit(spark, shop_dir, costly))}
+    assert {k for k, v in found.items() if v[-1]} == {("country", "China"), ("gender", "F"), ("traffic_source", "Email")}
+    assert found["country", "China"] == (210.0, -4.76, 82.5, 6.06, True)
+    assert found["gender", "F"] == (210.0, 2.38, 110.0, 6.06, True)
+
+
+def test_streaks_and_gender_mix(spark, shop_dir):
+    assert by_text(markets.low_return_streaks(spark, shop_dir, SCOPE)) == [
+        ("Brasil", 1, "2025-02", "2025-02"), ("China", 0, None, None), ("Japan", 1, "2025-01", "2025-01"),
+        (None, 1, "2025-02", "2025-02")]
+    # Half of revenue at 110/210, the other half at the others' 20/120.
+    assert rows(segments.gender_mix_what_if(spark, shop_dir, SCOPE)) == [(63.64, 39.39, 50.0, 34.52, -4.87)]
+    assert rows(segments.gender_gap(spark, shop_dir, SCOPE)) == [(52.38, 50.0, 2.38, 25.0, 0.0, 25.0)]
+
+
+def test_return_costs_growth_and_trend(spark, shop_dir):
+    assert by_text(returns.return_cost_sensitivity(spark, shop_dir, SCOPE)) == [
+        (0.1, 39.39, 5.5, 37.73, 1.67), (0.15, 39.39, 8.25, 36.89, 2.5), (0.2, 39.39, 11.0, 36.06, 3.33)]
+    assert rows(returns.revenue_order_growth(spark, shop_dir, SCOPE)) == [
+        ("2025-01", "2025-02", 250.0, 80.0, -68.0, 3, 2, -33.33)]
+    assert rows(returns.return_rate_variability(spark, shop_dir, SCOPE)) == [
+        (2, "2025-02", 0.0, "2025-01", 25.0, 12.5, 0)]
+    assert rows(returns.return_rate_trend(spark, shop_dir, SCOPE)) == [(2, -25.0, 25.0)]
+
+
+def test_products_behind_returns(spark, shop_dir):
+    assert rows(returns.top_returned_products(spark, shop_dir, SCOPE)) == [
+        (1, 2, 2, 1, 50.0), (2, 1, 3, 0, 0.0), (3, 4, 1, 0, 0.0)]
+    assert rows(returns.product_return_alerts(spark, shop_dir, SCOPE)) == [(2, 2, 1, 50.0)]
+    # From 10 January one of two items came back, which makes the month an alert.
+    late = AuditScope(category="H", start=dt.date(2025, 1, 10), end=dt.date(2025, 1, 31))
+    assert rows(returns.alert_month_drilldown(spark, shop_dir, late)) == [(2025, 1, 50.0, 2, 1, 1, 100.0)]
+
+
+def test_channels_and_markets_beside_the_whole(spark, shop_dir):
+    assert by_text(segments.channel_vs_all_returns(spark, shop_dir, SCOPE)) == [
+        ("2025-01", "Email", 3, 1, 33.33, 25.0, 8.33), ("2025-01", "Search", 1, 0, 0.0, 25.0, -25.0),
+        ("2025-02", "Email", 1, 0, 0.0, 0.0, 0.0), ("2025-02", None, 1, 0, 0.0, 0.0, 0.0)]
+    assert by_text(markets.market_concentration(spark, shop_dir, SCOPE)) == [
+        ("Brasil", 0.0, 0.0, 1, 0.0, 16.67, -16.67), ("China", 210.0, 63.64, 3, 33.33, 16.67, 16.67),
+        ("Japan", 40.0, 12.12, 1, 0.0, 16.67, -16.67), (None, 80.0, 24.24, 1, 0.0, 16.67, -16.67)]
+    fifth = AuditScope(category="H", start=SCOPE.start, end=SCOPE.end, return_cost_rate=0.2)
+    assert by_text(markets.return_savings_per_point(spark, shop_dir, fifth)) == [
+        ("Brasil", 1, 0.0, 0.0), ("China", 1, 210.0, 0.42), ("Japan", 1, 40.0, 0.08), (None, 1, 80.0, 0.16)]
+
+
+def test_customers_without_returns(spark, shop_dir):
+    # The item of an unknown product counts too; the buyer of order 13 is no known customer.
+    assert by_text(customers.no_return_customers(spark, shop_dir, SCOPE)) == [
+        (3, 2, ts("01-31 23:00"), ts("01-31 23:00")), (4, 1, ts("02-28 23:59:59"), ts("02-28 23:59:59"))]
