@@ -203,13 +203,16 @@ def order_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
              .withColumn("before", F.lag("latest").over(days))
              .where(F.col("before").isNull() | (F.col("latest.update_id") != F.col("before.update_id")))
              .withColumn("known_to", F.lead("day").over(days)))
-    known = orders.select("order_id", "user_id", "created_at")
-    changed = known.join(daily, "order_id").select(
-        "order_id", "user_id", "created_at", *[F.col(f"latest.{c}").alias(c) for c in ORDER_STATE],
-        F.col("day").alias("known_from"), "known_to")
-    first = daily.groupBy("order_id").agg(F.min("day").alias("known_to"))
-    stored = orders.join(first, "order_id", "left").withColumn("known_from", F.lit(None).cast("date"))
-    return stored.select(*changed.columns).unionAll(changed)
+    version = F.struct(*[F.col(f"latest.{c}").alias(c) for c in ORDER_STATE], F.col("day").alias("known_from"), "known_to")
+    # Versions are unfolded from one row per order.  A union of joined frames fails when it is itself
+    # joined by order_id and the tables are too large to broadcast.
+    later = daily.groupBy("order_id").agg(F.collect_list(version).alias("later"))
+    stored = F.struct(*ORDER_STATE, F.lit(None).cast("date").alias("known_from"),
+                      F.array_min("later.known_from").alias("known_to"))
+    versions = F.concat(F.array(stored), F.coalesce("later", F.array()))
+    return (orders.join(later, "order_id", "left")
+            .select("order_id", "user_id", "created_at", F.explode(versions).alias("version"))
+            .select("order_id", "user_id", "created_at", "version.*"))
 
 
 def orders_known_on(versions: DataFrame, day: dt.date) -> DataFrame:

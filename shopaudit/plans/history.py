@@ -53,7 +53,8 @@ def returns_impact_as_known(spark: SparkSession, base_dir: str, scope: AuditScop
     days = shop.updates.select(F.to_date("ingested_at").alias("day")).distinct()
     first_day = F.lit("0001-01-01").cast("date")
     changes = changes.withColumn("day", F.coalesce("day", first_day))
-    asked = days.crossJoin(F.broadcast(changes.select("month").distinct()))         # days x months
+    months = F.sequence(F.lit(scope.start.replace(day=1)), F.lit(max(scope.start, scope.end)), F.expr("INTERVAL 1 MONTH"))
+    asked = days.withColumn("month", F.explode(months))
     so_far = Window.partitionBy("month").orderBy("day")
     known = (changes.unionByName(asked, allowMissingColumns=True).groupBy("day", "month")
              .agg(*[F.sum(c).alias(c) for c in M.CHANGES])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from shopaudit.operators.orders import order_versions, orders_known_on
 from shopaudit.operators.ranking import numbered
-from shopaudit.plans import activity, coverage, matching, paths, quality, risk
+from shopaudit.params import AuditScope
+from shopaudit.plans import activity, coverage, history, matching, paths, quality, risk
+from shopaudit.sources.schemas import SCHEMAS
 from shopaudit.sources.tables import Shop
 
 
@@ -98,6 +101,32 @@ def test_a_past_day_shows_the_orders_known_then(spark, sf001):
         assert got.exceptAll(want).isEmpty() and got.count() == want.count()
 
 
+def test_figures_of_past_days_from_tables_too_large_to_broadcast(spark, tmp_path):
+    """All rows are made up for the test."""
+    jan, feb, mar = (lambda d, m=m: dt.datetime(2025, m, d) for m in (1, 2, 3))
+    tables = {
+        "products": [{"id": 1, "category": "H", "cost": Decimal(20), "retail_price": Decimal(50)}],
+        "shop_orders": [{"order_id": 10, "delivered_at": jan(5)}, {"order_id": 11, "delivered_at": jan(15)}, {"order_id": 12}],
+        "order_items": [{"id": i, "order_id": o, "product_id": 1, "status": s, "sale_price": Decimal(50)}
+                        for i, o, s in ((1, 10, "Complete"), (2, 11, "Returned"), (3, 12, "Complete"))],
+        "order_updates": [{"update_id": u, "order_id": o, "changed_at": c, "delivered_at": d, "ingested_at": a} for u, o, c, d, a in (
+            (1, 12, feb(11), feb(10), mar(1)), (1, 12, feb(11), feb(10), mar(3)),       # sent again
+            (2, 10, feb(20), feb(2), mar(2)), (3, 10, feb(19), jan(20), mar(3)),        # an older change arrives later
+            (4, 99, feb(20), feb(2), mar(2)))]}                                         # of an unknown order
+    for name, rows in tables.items():
+        rows = [tuple(map(r.get, SCHEMAS[name].names)) for r in rows]
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    scope = AuditScope(category="H", start=dt.date(2025, 1, 10), end=dt.date(2025, 2, 28))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = history.returns_impact_as_known(spark, str(tmp_path), scope).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r.known_on.day, r.month, r.items, r.return_rate_pct, r.net_margin_pct) for r in known) == [
+        (1, "01", 1, 100.0, 45.0), (1, "02", 1, 0.0, 60.0), (2, "01", 1, 100.0, 45.0), (2, "02", 2, 0.0, 60.0),
+        (3, "01", 1, 100.0, 45.0), (3, "02", 2, 0.0, 60.0)]
+
+
 def test_rows_are_numbered_across_ranges(spark):
     df = spark.range(1000).select((F.col("id") % 7).alias("k"), "id").repartition(5)
     got = sorted((r.n, r.k, r.id) for r in numbered(df, [F.desc("k"), F.col("id")], "n").collect())
