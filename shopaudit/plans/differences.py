@@ -91,9 +91,8 @@ def brasil_low_return_drivers(spark: SparkSession, base_dir: str, scope: AuditSc
                   F.count_if(~F.col("focus") & F.col("is_returned")).alias("returned_other")))
     storage_root(spark)
     groups = groups.checkpoint()                    # read twice
-    # Every dimension holds all items, so the totals of the smallest one serve for all.
-    totals = groups.where("dimension = 'price_kind'").agg(*[F.sum(f"items_{p}").alias(f"all_{p}") for p in ("focus", "other")])
-    return groups.crossJoin(F.broadcast(totals)).select(
+    totals = groups.groupBy("dimension").agg(*[F.sum(f"items_{p}").alias(f"all_{p}") for p in ("focus", "other")])
+    return groups.join(F.broadcast(totals), "dimension").select(            # one row per dimension
         "dimension", "value", "items_focus", "returned_focus", "items_other", "returned_other",
         r2(pct("items_focus", "all_focus")).alias("share_focus_pct"),
         r2(pct("items_other", "all_other")).alias("share_other_pct"),
