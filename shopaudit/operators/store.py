@@ -7,6 +7,8 @@ a date window reads only its months.  Inside a month the items of an order lie i
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from shopaudit.session import scratch_path
 
 BUCKETS = 16
 PENDING = "pending_refresh"
+NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"        # the folder of the rows without a period
 
 
 def _is_one_of(periods: list[str | None]) -> Column:
@@ -25,16 +28,22 @@ def _is_one_of(periods: list[str | None]) -> Column:
 
 
 class SalesStore:
-    """The stored sales fact, a table of the session's catalog with its files under ``path``."""
+    """The stored sales fact, a table of the session's catalog.
+
+    Its files lie under ``path``; those of refreshed months lie where the refresh wrote them.
+    """
 
     def __init__(self, spark: SparkSession, table: str):
         self.spark, self.table = spark, table
 
     def fill(self, fact: DataFrame, path: str) -> None:
         """Create the table from the sales fact."""
-        (fact.withColumn("period", period_label("order_delivered_at")).repartition(BUCKETS, "order_id")
-         .write.partitionBy("period").bucketBy(BUCKETS, "order_id").sortBy("order_id").option("path", path)
-         .saveAsTable(self.table))
+        rows = fact.withColumn("period", period_label("order_delivered_at"))
+        self._save(rows.repartition(BUCKETS, "order_id"), self.table, path)
+
+    def _save(self, rows: DataFrame, table: str, path: str) -> None:
+        (rows.write.partitionBy("period").bucketBy(BUCKETS, "order_id").sortBy("order_id").option("path", path)
+         .saveAsTable(table))
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
@@ -53,9 +62,10 @@ class SalesStore:
         """Apply order updates; returns ``(period, entered, dropped, changed)`` per touched month.
 
         Only items of orders whose delivery changed are compared, and only the months that these
-        items leave, enter or stay in are written.  The new months are first written aside and
-        noted in the table's properties, so a refresh that was stopped half-way is completed by
-        the next one.
+        items leave, enter or stay in are written.  The new months are written once, into a new
+        folder and in the table's layout, and noted in the table's properties.  Then the table's
+        partitions are pointed at them; a refresh that was stopped half-way is completed by the
+        next one.
         """
         self._complete()
         delivered = (latest_updates(unique_updates(updates)).join(orders.select("order_id"), "order_id", "left_semi")
@@ -75,8 +85,10 @@ class SalesStore:
             after = (self.read().where(_is_one_of([r.period for r in touched])).join(delivered, "order_id", "left")
                      .withColumn("order_delivered_at", F.when(updated, F.col("new_delivered_at")).otherwise(F.col("order_delivered_at")))
                      .withColumn("period", period_label("order_delivered_at")).select(*self.read().columns))
-            aside = scratch_path(self.spark, "sales-months")
-            after.write.parquet(aside)
+            aside, name = scratch_path(self.spark, "sales-months"), f"{self.table}_{uuid.uuid4().hex[:12]}"
+            bucket = F.pmod(F.hash("order_id"), F.lit(BUCKETS))     # each bucket of a month becomes one file
+            self._save(after.repartition("period", bucket), name, aside)
+            self.spark.sql(f"DROP TABLE {name}")                    # the files of a table with a path stay
             self.spark.createDataFrame([(r.period,) for r in touched], "period string").write.parquet(f"{aside}-periods")
             self.spark.sql(f"ALTER TABLE {self.table} SET TBLPROPERTIES ('{PENDING}' = '{aside}')")
             self._complete()
@@ -87,9 +99,9 @@ class SalesStore:
         noted = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect()}
         if PENDING not in noted:
             return
-        months = self.spark.read.schema(self.read().schema).parquet(noted[PENDING])
         for row in self.spark.read.parquet(f"{noted[PENDING]}-periods").collect():
-            month = months.where(F.col("period").eqNullSafe(F.lit(row.period))).drop("period").repartition(BUCKETS, "order_id")
-            value = "NULL" if row.period is None else f"'{row.period}'"
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (period = {value}) SELECT * FROM {{month}}", month=month)
+            value, folder = ("NULL", NO_PERIOD) if row.period is None else (f"'{row.period}'", row.period)
+            month = f"PARTITION (period = {value})"
+            self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {month}")
+            self.spark.sql(f"ALTER TABLE {self.table} {month} SET LOCATION '{noted[PENDING]}/period={folder}'")
         self.spark.sql(f"ALTER TABLE {self.table} UNSET TBLPROPERTIES ('{PENDING}')")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 
 from compare import assert_same_rows
+from shopaudit.operators.store import BUCKETS, SalesStore
 from shopaudit.params import DEFAULT_SCOPE
 from shopaudit.plans import quality, returns
 from shopaudit.plans.store import fill_sales_store
@@ -38,3 +42,39 @@ def test_reports_from_the_store_follow_a_refresh_that_was_stopped(spark, sf001,
     merged = shop.replacing(orders=quality.orders_snapshot_merge(spark, sf001))
     assert_same_rows(report(), returns.returns_impact(merged).collect())
     assert store.read().count() == quality.settled_sales_fact(spark, sf001).count()
+
+
+@pytest.fixture
+def small_store(spark):
+    """Made-up items: orders 1 to 4, of which 2 was never delivered and 3 has an item without a price."""
+    store = SalesStore(spark, "sales_store_of_four_orders")
+    days = {1: dt.datetime(2025, 1, 5), 2: None, 3: dt.datetime(2025, 2, 5), 4: dt.datetime(2025, 2, 6)}
+    items = [(10 * order + n, order, None if order == 3 else n, day) for order, day in days.items() for n in (1, 2)]
+    store.fill(spark.createDataFrame(items, "id long, order_id long, sale_price int, order_delivered_at timestamp_ntz"),
+               scratch_path(spark, "small-store"))
+    yield store
+    spark.sql(f"DROP TABLE {store.table}")
+
+
+def _updates(spark, *deliveries):
+    """Updates that give orders a delivery time; the first comes twice, and one names no known order."""
+    day = dt.datetime(2025, 3, 1)
+    rows = [(n, order, "Shipped", day, day, at, None, day) for n, (order, at) in enumerate([*deliveries, (99, day)])]
+    return spark.createDataFrame([rows[0], *rows], "update_id long, order_id long, status string, changed_at timestamp_ntz, "
+                                 "shipped_at timestamp_ntz, delivered_at timestamp_ntz, returned_at timestamp_ntz, ingested_at timestamp_ntz")
+
+
+def test_a_refresh_moves_items_between_months_and_writes_them_once(spark, small_store):
+    orders = spark.range(1, 5).withColumnRenamed("id", "order_id")
+    updates = _updates(spark, (1, dt.datetime(2025, 2, 1)), (2, dt.datetime(2025, 4, 1)), (4, None))
+    effects = {r.period: tuple(r)[1:] for r in small_store.refresh(orders, updates).collect()}
+    assert effects == {"2025-01": (0, 2, 0), "2025-02": (2, 2, 0), "2025-04": (2, 0, 0), None: (2, 2, 0)}
+    found = {(r.id, r.sale_price, r.period) for r in small_store.read().collect()}
+    assert found == {(11, 1, "2025-02"), (12, 2, "2025-02"), (21, 1, "2025-04"), (22, 2, "2025-04"),
+                     (31, None, "2025-02"), (32, None, "2025-02"), (41, 1, None), (42, 2, None)}
+    # All months were touched, so the table's files are those of one new folder, one for a month's bucket.
+    files = [f.removeprefix("file:").replace("///", "/") for f in small_store.read().inputFiles()]
+    folder, = {os.path.dirname(os.path.dirname(f)) for f in files}
+    assert sorted(files) == sorted(os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet"))
+    assert "sales-months" in folder and len(files) <= 3 * BUCKETS
+    assert small_store.refresh(orders, updates).isEmpty()
