@@ -70,6 +70,14 @@ class SalesStore:
         self._complete()
         delivered = (latest_updates(unique_updates(updates)).join(orders.select("order_id"), "order_id", "left_semi")
                      .select("order_id", F.col("delivered_at").alias("new_delivered_at"), F.lit(True).alias("updated")))
+        # Finding the months and writing them both need the winning updates, so these are worked out once.
+        delivered.persist()
+        try:
+            return self._apply(delivered)
+        finally:
+            delivered.unpersist()
+
+    def _apply(self, delivered: DataFrame) -> DataFrame:
         new_period = period_label("new_delivered_at")
         moved = (self.read().select("order_id", "order_delivered_at", "period").join(delivered, "order_id")
                  .where(~F.col("order_delivered_at").eqNullSafe(F.col("new_delivered_at"))))

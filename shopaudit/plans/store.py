sales_store_refresh works out the winning updates once

Symptom: refreshing the stored sales fact read the order updates and the order table twice, and the store once more than needed.
Evidence: the winning updates were computed for finding the months and again for writing them, and the months' earlier counts came from a scan of their own.
Fix: the winning updates (an order and its new delivery time) are kept during the refresh, and the earlier counts follow from the later ones and the items that entered and left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 817 -> 837 s, shuffle 3.27 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 0.87 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 2774 -> 1757 s, shuffle 19.65 -> 18.31 GB, spill 0.00 -> 0.00 GB, read 41.92 -> 4.89 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 805 -> 694 s, shuffle 3.19 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 0.86 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -26,17 +26,16 @@ def sales_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     Months that no changed order touches are not written again.
     """
     store = fill_sales_store(spark, base_dir, f"sales_store_{uuid.uuid4().hex[:12]}", scratch_path(spark, "sales-store"))
-    before = store.read().groupBy("period").agg(F.count(F.lit(1)).alias("items_before"))
-    before = spark.createDataFrame(before.collect(), before.schema)         # one row per month
     shop = Shop.load(spark, base_dir)
     effects = store.refresh(shop.orders, shop.updates)
     after = store.read().groupBy("period").agg(F.count(F.lit(1)).alias("items_after"), F.sum("sale_price").alias("revenue"))
-    counts = ("items_before", "items_after", "entered", "dropped", "changed")
-    rows = (before.unionByName(effects, True).unionByName(after, True).groupBy("period")
-            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts],
+    rows = (after.unionByName(effects, True).groupBy("period")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("items_after", "entered", "dropped", "changed")],
                  F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue_after")))
-    return rows.select("period", *counts, (F.col("entered") + F.col("dropped") + F.col("changed") > 0).alias("rewritten"),
-                       "revenue_after")
+    # A refresh only moves items, so a month's earlier count follows from its later one.
+    before = (F.col("items_after") - F.col("entered") + F.col("dropped")).alias("items_before")
+    return rows.select("period", before, "items_after", "entered", "dropped", "changed",
+                       (F.col("entered") + F.col("dropped") + F.col("changed") > 0).alias("rewritten"), "revenue_after")
 
 
 SALES_STORE_REFRESH_SQL = f"""
