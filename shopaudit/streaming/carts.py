@@ -26,7 +26,7 @@ CARTS = ("session_id string, user_id long, cart_at timestamp_ntz, product_id lon
 class CartStream(EventStream):
     """The event stream with carts in place of the site monitors."""
 
-    def _maintain(self, new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def _maintain(self, new: DataFrame, received: DataFrame, batch_id: int) -> None:
         pair = ["session_id", "user_id"]
         found = (new.where(F.col("event_type").isin("product", "cart", PURCHASE)).dropna(subset=pair)
                  .select("id", *pair, "created_at", "sequence_number", "event_type", "uri",

@@ -84,28 +84,36 @@ class EventStream:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self.last_batch = batch_id
-        firsts = (first_arrivals(batch, *EVENT_COLUMNS)
-                  .withColumn("event_date", F.to_date("created_at")))
-        days = values_in(batch, F.to_date("created_at"))
-        seen = (read_stored(self.spark, self.path("clean_events"), CLEAN_EVENTS)
-                .where(F.col("event_date").isin(days) & (F.col("batch_id") < batch_id))
-                .select("event_date", "id"))
-        new = firsts.join(seen, ["event_date", "id"], "left_anti").select(*EVENT_COLUMNS, "event_date", F.lit(batch_id).alias("batch_id"))
+        new = first_arrivals(batch, *EVENT_COLUMNS).withColumn("event_date", F.to_date("created_at"))
+        # One pass gives the arrivals to count and the days to look up: a row per pair of days.
+        received = (batch.groupBy(F.to_date("ingested_at").alias("arrival_date"), F.to_date("created_at").alias("event_date"))
+                    .agg(F.count(F.lit(1)).alias("received")).persist())
+        if batch_id > 0:                # the first batch has no earlier ones
+            days = values_in(received, F.col("event_date"))
+            seen = (read_stored(self.spark, self.path("clean_events"), CLEAN_EVENTS)
+                    .where(F.col("event_date").isin(days) & (F.col("batch_id") < batch_id))
+                    .select("event_date", "id"))
+            new = new.join(seen, ["event_date", "id"], "left_anti")
+        new = new.select(*EVENT_COLUMNS, "event_date", F.lit(batch_id).alias("batch_id"))
         # The batch's new rows feed five writes; keep them for the batch (a lost block is
         # recomputed from the replayable batch input).
         new.persist()
         try:
             write_partitions(new, self.path("clean_events"), "event_date", "batch_id")
-            self._maintain(new, batch, batch_id)
+            self._maintain(new, received, batch_id)
         finally:
             new.unpersist()
+            received.unpersist()
 
-    def _maintain(self, new: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables kept from the events up to date with a batch's ``new`` ones."""
-        self._write_monitors(new, batch, batch_id)
+    def _maintain(self, new: DataFrame, received: DataFrame, batch_id: int) -> None:
+        """Bring the tables kept from the events up to date with a batch's ``new`` ones.
+
+        ``received`` counts all events of the batch, copies included, by arrival and event day.
+        """
+        self._write_monitors(new, received, batch_id)
         self._refresh(values_in(new, F.year("created_at") * 12 + F.month("created_at")))
 
-    def _write_monitors(self, new: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def _write_monitors(self, new: DataFrame, received: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).alias("batch_id")
         purchase = F.count_if(F.col("event_type") == PURCHASE).alias("p")
         n = F.count(F.lit(1)).alias("n")
@@ -130,10 +138,10 @@ class EventStream:
         arrivals = (new.select(F.to_date("ingested_at").alias("arrival_date"), delay.alias("d"),
                                is_late.alias("late"), F.lit(1).alias("first"),
                                F.lit(-1).alias("copy"))
-                    .unionByName(batch.select(F.to_date("ingested_at").alias("arrival_date"),
-                                              F.lit(None).cast("long").alias("d"),
-                                              F.lit(False).alias("late"),
-                                              F.lit(0).alias("first"), F.lit(1).alias("copy"))))
+                    .unionByName(received.select("arrival_date",
+                                                 F.lit(None).cast("long").alias("d"),
+                                                 F.lit(False).alias("late"),
+                                                 F.lit(0).alias("first"), F.col("received").alias("copy"))))
         late = arrivals.groupBy("arrival_date").agg(
             F.sum("first").alias("events"),
             F.count_if("late").alias("late_events"),

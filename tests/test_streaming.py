@@ -22,6 +22,7 @@ from shopaudit.functions import measures as M
 from shopaudit.operators.sales import settled_items
 from shopaudit.params import DEFAULT_SCOPE
 from shopaudit.plans import quality, site, streams
+from shopaudit.sources.schemas import WEB_EVENTS
 from shopaudit.sources.tables import Shop
 from shopaudit.streaming.corrections import CorrectionStream
 from shopaudit.streaming.events import EventStream
@@ -83,6 +84,38 @@ def test_late_arrivals_count_redeliveries(spark, sf001, duck, stream_base):
     assert_same_rows(job.late_arrivals().collect(), duck.execute(STREAM_LATE_ARRIVALS_SQL).fetchall())
 
 
+def _events(spark, *events: dict):
+    """Made-up site events; columns that aren't given are empty."""
+    return spark.createDataFrame([tuple(event.get(c) for c in WEB_EVENTS.fieldNames()) for event in events], WEB_EVENTS)
+
+
+def test_a_batch_is_read_once_for_its_arrivals_and_once_for_its_events(spark):
+    at, rows = dt.datetime(2026, 1, 1), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    events = _events(spark, *[{"id": n % 4, "created_at": at, "ingested_at": at} for n in range(5)])
+    job = EventStream(spark, "", tempfile.mkdtemp(prefix="read-stream-"))
+    job._handle(events.mapInArrow(counted, WEB_EVENTS), 0)
+    assert [(r.events, r.redelivered) for r in job.late_arrivals().collect()] == [(4, 1)]
+    assert rows.value == 2 * 5
+
+
+def test_arrivals_count_copies_and_events_without_a_time(spark):
+    """Made-up events: 1 and 2 come again, 2 in a later batch, and 3 has no time of its own."""
+    day = lambda d, hour=0, minute=0: dt.datetime(2026, 1, d, hour, minute)
+    job = EventStream(spark, "", tempfile.mkdtemp(prefix="odd-stream-"))
+    batches = [[(1, day(1, 10), day(1, 10, 30)), (1, day(1, 10), day(2)), (2, day(1, 10), day(1, 12)), (3, None, day(2))],
+               [(2, day(1, 10), day(3)), (4, day(3), day(3, 0, 10))]]
+    for batch_id, rows in enumerate(batches):
+        job._handle(_events(spark, *[dict(zip(("id", "created_at", "ingested_at"), row)) for row in rows]), batch_id)
+    got = {r.arrival_date.day: tuple(r)[1:] for r in job.late_arrivals().collect()}
+    assert got == {1: (2, 1, 50.0, 7200, 0), 2: (1, 0, 0.0, None, 1), 3: (1, 0, 0.0, 600, 1)}
+
+
 def test_compaction_keeps_monitors_whole(spark, sf001, duck):
     from shopaudit.plans.streams import STREAM_LATE_ARRIVALS_SQL
     base = tempfile.mkdtemp(prefix="compact-base-")
