@@ -7,9 +7,9 @@ One stream reads the raw events in arrival order.  Each micro-batch:
    against the days of the clean table that the batch names.  This relies on the feed's rule
    that a re-delivered copy repeats the event, ``created_at`` included, and only its arrival
    time differs;
-3. appends the new first arrivals to the clean table under ``batch_id=N``;
-4. writes each monitor's partial aggregate of those rows under ``batch_id=N``;
-5. rewrites the monthly funnel and the hourly purchases of the months that it touched.
+3. writes each monitor's partial aggregate of the new first arrivals under ``batch_id=N``;
+4. rewrites the monthly funnel and the hourly purchases of the months that it touched;
+5. appends the new first arrivals to the clean table under ``batch_id=N``.
 
 A replayed batch rewrites exactly its own partitions, so restarts never count twice, and
 no event is dropped for lateness.  The partials are additive or carry the keys their
@@ -99,8 +99,10 @@ class EventStream:
         # recomputed from the replayable batch input).
         new.persist()
         try:
-            write_partitions(new, self.path("clean_events"), "event_date", "batch_id")
             self._maintain(new, received, batch_id)
+            # Written last: new rows were compared with this table, and Spark drops kept rows
+            # once a table that they come from is written.
+            write_partitions(new, self.path("clean_events"), "event_date", "batch_id")
         finally:
             new.unpersist()
             received.unpersist()

@@ -99,9 +99,10 @@ def test_a_batch_is_read_once_for_its_arrivals_and_once_for_its_events(spark):
 
     events = _events(spark, *[{"id": n % 4, "created_at": at, "ingested_at": at} for n in range(5)])
     job = EventStream(spark, "", tempfile.mkdtemp(prefix="read-stream-"))
-    job._handle(events.mapInArrow(counted, WEB_EVENTS), 0)
-    assert [(r.events, r.redelivered) for r in job.late_arrivals().collect()] == [(4, 1)]
-    assert rows.value == 2 * 5
+    for batch_id, expected in enumerate([(4, 1), (4, 6)]):
+        job._handle(events.mapInArrow(counted, WEB_EVENTS), batch_id)
+        assert [(r.events, r.redelivered) for r in job.late_arrivals().collect()] == [expected]
+        assert rows.value == 2 * 5 * (batch_id + 1)
 
 
 def test_arrivals_count_copies_and_events_without_a_time(spark):
@@ -116,6 +117,21 @@ def test_arrivals_count_copies_and_events_without_a_time(spark):
     assert got == {1: (2, 1, 50.0, 7200, 0), 2: (1, 0, 0.0, None, 1), 3: (1, 0, 0.0, 600, 1)}
 
 
+def test_late_events_join_and_extend_visits_of_earlier_batches(spark):
+    """Made-up visits: event 4 closes the gap between 1 and 2, which comes again; 3 has no session, 6 no type."""
+    at = lambda minute: dt.datetime(2026, 1, 1, 10) + dt.timedelta(minutes=minute)
+    job = EventStream(spark, "", tempfile.mkdtemp(prefix="visit-stream-"))
+    batches = [[(1, "a", at(0), "home"), (2, "a", at(50), "purchase"), (3, None, at(5), "home"), (5, "b", at(0), "cart")],
+               [(2, "a", at(50), "purchase"), (4, "a", at(25), "cart"), (6, "b", at(31), None)]]
+    seen = []
+    for batch_id, rows in enumerate(batches):
+        job._handle(_events(spark, *[dict(zip(("id", "session_id", "created_at", "event_type"), row), ingested_at=at(60 + batch_id))
+                                     for row in rows]), batch_id)
+        seen.append(sorted(tuple(r) for r in job.session_visits().collect()))
+    assert seen == [[("a", at(0), at(0), 1, 0, True), ("a", at(50), at(50), 1, 1, True), ("b", at(0), at(0), 1, 0, True)],
+                    [("a", at(0), at(50), 3, 1, False), ("b", at(0), at(0), 1, 0, True), ("b", at(31), at(31), 1, 0, True)]]
+
+
 def test_compaction_keeps_monitors_whole(spark, sf001, duck):
     from shopaudit.plans.streams import STREAM_LATE_ARRIVALS_SQL
     base = tempfile.mkdtemp(prefix="compact-base-")
